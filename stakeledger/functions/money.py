@@ -45,3 +45,13 @@ def portion(amount: Column | str, percent: Column | str) -> Column:
 def coins(units: Column | str) -> Column:
     """Base units as an exact DECIMAL(19,8) number of coins."""
     return (_col(units).cast("decimal(27,8)") / F.lit(100_000_000)).cast("decimal(19,8)")
+
+
+def round_half_up_div(num: Column, den: Column) -> Column:
+    """``num / den`` on exact integers, rounded half away from zero; NULL when ``den`` is 0."""
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    q = F.call_function("div", n, d)
+    r = n - q.cast("decimal(38,0)") * d
+    away = F.when(F.abs(r) * 2 >= F.abs(d), F.signum(n) * F.signum(d)).otherwise(F.lit(0))
+    return F.when(d != 0, (q + away.cast("bigint")).cast("bigint"))

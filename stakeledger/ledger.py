@@ -22,16 +22,33 @@ from stakeledger.operators import settlement as S
 from stakeledger.plans import sharing as P
 from stakeledger.session import materialize
 from stakeledger.sources import transactions as T
-from stakeledger.sources.tables import Chain
+from stakeledger.sources.tables import Chain, settings_table
 
 
 class Ledger:
     """Derived tables of the reward ledger for one chain."""
 
-    def __init__(self, chain: Chain, checkpoint: bool = True):
+    def __init__(
+        self,
+        chain: Chain,
+        checkpoint: bool = True,
+        from_height: int | None = None,
+        seeds: DataFrame | None = None,
+    ):
+        """``from_height`` limits the ledger to blocks at or above a height (a catch-up run);
+        ``seeds`` are stored balance checkpoints ``(address, seed_height, seed_balance)``
+        that replace replaying those addresses' history up to the seed."""
         self.chain = chain
         self.params = chain.params
         self.checkpoint = checkpoint
+        self.from_height = from_height
+        self.seeds = seeds
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """Blocks the ledger is computed for."""
+        b = self.chain.blocks
+        return b if self.from_height is None else b.filter(F.col("height") >= self.from_height)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a ledger table that many later steps read, cutting its lineage."""
@@ -57,15 +74,15 @@ class Ledger:
 
     @cached_property
     def plan_lists(self) -> DataFrame:
-        return self.chain.settings(P.plan_lists(self.normalized_plans))
+        return settings_table(P.plan_lists(self.normalized_plans))
 
     @cached_property
     def starts(self) -> DataFrame:
-        return self.chain.settings(P.first_allocating_plan(self.normalized_plans))
+        return settings_table(P.first_allocating_plan(self.normalized_plans))
 
     @cached_property
     def block_plans(self) -> DataFrame:
-        return P.effective_plan_per_block(self.chain.blocks, self.plan_lists, self.params)
+        return P.effective_plan_per_block(self.blocks, self.plan_lists, self.params)
 
     def present_plan(self, now: int) -> DataFrame:
         return P.present_plan(self.plan_lists, now)
@@ -75,6 +92,11 @@ class Ledger:
     def economics(self) -> DataFrame:
         return E.block_economics(self.chain.blocks, self.chain.producers, self.params)
 
+    @cached_property
+    def ledger_economics(self) -> DataFrame:
+        e = self.economics
+        return e if self.from_height is None else e.filter(F.col("height") >= self.from_height)
+
     @cached_property
     def deltas(self) -> DataFrame:
         c = self.chain
@@ -82,11 +104,12 @@ class Ledger:
 
     @cached_property
     def roll(self) -> DataFrame:
-        return R.voter_roll(self.vote_history, self.chain.blocks, self.chain.producers, self.params)
+        return R.voter_roll(self.vote_history, self.blocks, self.chain.producers, self.params)
 
     @cached_property
     def balances(self) -> DataFrame:
-        return B.balances_asof(self.roll, self.deltas, self.params)
+        deltas = self.deltas if self.seeds is None else B.seeded_deltas(self.deltas, self.seeds)
+        return B.balances_asof(self.roll, deltas, self.params)
 
     # -- allocation ---------------------------------------------------------------
     @cached_property
@@ -95,7 +118,7 @@ class Ledger:
 
     @cached_property
     def ledger_blocks(self) -> DataFrame:
-        return self._keep(A.ledger_blocks(self.economics, self.starts, self.block_plans))
+        return self._keep(A.ledger_blocks(self.ledger_economics, self.starts, self.block_plans))
 
     @cached_property
     def ledger_weights(self) -> DataFrame:
@@ -201,7 +224,7 @@ class Ledger:
         items = self.bill_items(now)
         if paying_only:
             paying = self.present_plan(now).filter(F.col("payperiod") != 0).select("producer")
-            items = items.join(F.broadcast(paying), "producer", "left_semi")
+            items = items.join(settings_table(paying), "producer", "left_semi")
         p = self.chain.producers
         rows = Y.order_items(items, Y.orders_by_period(items, p), Y.orders_merged(items, p))
         return Y.chunk_orders(rows, limit or self.params.batch_limit)

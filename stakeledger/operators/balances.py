@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.functions.money import portion
 from stakeledger.sources.transactions import is_type
+from stakeledger.sources.tables import settings_table
 
 
 def _in_range(col: str, start: int | None, end: int | None):
@@ -32,7 +33,7 @@ def producer_income(
     Blocks are matched to producers by the generator's public key.
     """
     gen = blocks.select("height", "generator_public_key")
-    keyed = F.broadcast(producers.select("producer", "address", F.col("public_key").alias("generator_public_key")))
+    keyed = settings_table(producers.select("producer", "address", F.col("public_key").alias("generator_public_key")))
     return (
         economics.drop("producer")
         .filter(_in_range("height", start, end))
@@ -170,7 +171,7 @@ def balance_deltas(
     Summing per (address, height) first bounds the rows of even the busiest
     wallet by the number of blocks.
     """
-    keyed = F.broadcast(producers.select("address", F.col("public_key").alias("generator_public_key")))
+    keyed = settings_table(producers.select("address", F.col("public_key").alias("generator_public_key")))
     income = (
         economics.join(blocks.select("height", "generator_public_key"), "height")
         .join(keyed, "generator_public_key")
@@ -250,3 +251,20 @@ def balances_asof(roll: DataFrame, deltas: DataFrame, params: ChainParams = DEFA
         "percent",
         portion(F.coalesce("balance", F.lit(0).cast("bigint")), "percent").alias("vote"),
     )
+
+
+def seeded_deltas(deltas: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Deltas that start from stored balance checkpoints.
+
+    ``seeds`` holds ``(address, seed_height, seed_balance)``: a balance already
+    known at a height.  For a seeded address only the movements after its seed
+    height are replayed, on top of the seed; other addresses replay from 0.
+    """
+    s = seeds.select("address", "seed_height", "seed_balance")
+    later = (
+        deltas.join(s, "address", "left")
+        .filter(F.col("seed_height").isNull() | (F.col("height") > F.col("seed_height")))
+        .select("address", "height", "delta")
+    )
+    start = s.select("address", F.col("seed_height").alias("height"), F.col("seed_balance").alias("delta"))
+    return later.unionByName(start).groupBy("address", "height").agg(F.sum("delta").alias("delta"))

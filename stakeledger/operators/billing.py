@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.operators.periods import label_text, period_cutoff, period_label
 from stakeledger.operators.settlement import KEY
+from stakeledger.sources.tables import settings_table
 
 PERIOD = ["y", "m", "d", "q"]
 
 
 def _merging(producers: DataFrame) -> DataFrame:
-    return F.broadcast(
+    return settings_table(
         producers.select("producer", F.coalesce("merge_addresses", F.lit(False)).alias("merge"))
     )
 
 
 def pay_period_labels(blocks: DataFrame, present: DataFrame, now: int) -> DataFrame:
     """Each ledger block's pay period under the plan in force at ``now``, and whether it has closed."""
-    plan = F.broadcast(present.select("producer", "payperiod", "payoffset"))
+    plan = settings_table(present.select("producer", "payperiod", "payoffset"))
     cutoff = period_cutoff(F.lit(now).cast("bigint"), F.col("payperiod"), F.col("payoffset"))
     return blocks.select("height", "producer", "unix_time").join(plan, "producer").select(
         "height",
@@ -43,7 +44,7 @@ def due_bill(adjusted: DataFrame, labels: DataFrame, marks: DataFrame, producers
 
     With ``exclude_self`` (the default) the producer's own address is left out.
     """
-    own = F.broadcast(
+    own = settings_table(
         producers.filter(F.coalesce("exclude_self", F.lit(True))).select("producer", F.col("address").alias("own_address"))
     )
     return (
@@ -119,7 +120,7 @@ def utf16_units(text) -> F.Column:
 def payment_memo(chunks: DataFrame, producers: DataFrame, present: DataFrame) -> DataFrame:
     """Memo of every batch: the producer's memo or ``<producer> rewards``, stamped with the period."""
     batches = chunks.groupBy("producer", "order_no", "chunk").agg(*[F.first(c).alias(c) for c in PERIOD])
-    settings = F.broadcast(
+    settings = settings_table(
         producers.select(
             "producer",
             "reward_memo",
@@ -127,7 +128,7 @@ def payment_memo(chunks: DataFrame, producers: DataFrame, present: DataFrame) ->
             F.coalesce("merge_addresses", F.lit(False)).alias("merge"),
         )
     )
-    plan = F.broadcast(present.select("producer", "payperiod"))
+    plan = settings_table(present.select("producer", "payperiod"))
     base = F.when(F.col("reward_memo").isNull() | (F.col("reward_memo") == ""), F.concat(F.col("producer"), F.lit(" rewards"))).otherwise(
         F.col("reward_memo")
     )
@@ -149,7 +150,7 @@ def batch_fee(chunks: DataFrame, memos: DataFrame, producers: DataFrame, addon:
     ``fee = (addon + ceil(size / 2)) * rate`` with a rate of at most 0 read as 1,
     and 0 when dynamic fees are off.
     """
-    second = F.broadcast(producers.select("producer", F.coalesce("has_second_signature", F.lit(False)).alias("second")))
+    second = settings_table(producers.select("producer", F.coalesce("has_second_signature", F.lit(False)).alias("second")))
     counts = chunks.groupBy("producer", "order_no", "chunk").agg(F.count("*").cast("int").alias("recipients"))
     size = F.lit(125) + F.when(F.col("second"), F.lit(64)).otherwise(F.lit(0)) + F.col("memo_units") + F.col("recipients") * 29
     r = rate if rate > 0 else 1
@@ -168,7 +169,7 @@ def deduct_fee(chunks: DataFrame, fees: DataFrame, producers: DataFrame) -> Data
     Only producers with ``reserve_pays_fees`` (the default) that do not merge
     let a reserve pay.  A reserve item left at 0 is dropped.
     """
-    rule = F.broadcast(
+    rule = settings_table(
         producers.select(
             "producer",
             (F.coalesce("reserve_pays_fees", F.lit(True)) & ~F.coalesce("merge_addresses", F.lit(False))).alias("reserve_pays"),
@@ -212,7 +213,7 @@ def check_funds(items: DataFrame, fees: DataFrame, wallets: DataFrame, producers
         .join(paid, ["producer", "order_no", "chunk"], "left")
         .select("producer", "order_no", "chunk", (F.coalesce("paid", F.lit(0)) + F.col("fee")).cast("bigint").alias("cost"))
     )
-    start = F.broadcast(
+    start = settings_table(
         producers.select("producer", "address").join(wallets.select("address", "balance"), "address", "left").select(
             "producer", F.coalesce("balance", F.lit(0).cast("bigint")).alias("start_balance")
         )

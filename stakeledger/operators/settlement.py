@@ -173,3 +173,26 @@ def settlement_reconciliation(adjusted: DataFrame, marks: DataFrame, settled: Da
         .withColumn("settled", F.when(F.col("was_reverted").isNull(), F.col("settled_at")))
         .drop("mark_id", "settled_at", "was_reverted")
     )
+
+
+def payment_events(marks: DataFrame, settled: DataFrame, reverted: DataFrame) -> DataFrame:
+    """The payment state of this run as events on allocation keys: ``submitted``, ``settled``, ``reverted``."""
+    sub = marks.select(*KEY, F.lit("submitted").alias("kind"), "transaction_id", F.unix_seconds("submitted_at").alias("unix_time"))
+    done = settled.select(*KEY, F.lit("settled").alias("kind"), "transaction_id", F.col("settled").alias("unix_time"))
+    back = reverted.select(*KEY, F.lit("reverted").alias("kind"), F.col("old_transaction_id").alias("transaction_id"), F.lit(None).cast("bigint").alias("unix_time"))
+    return sub.unionByName(done).unionByName(back)
+
+
+def append_payment_events(marks: DataFrame, settled: DataFrame, reverted: DataFrame, folder: str) -> None:
+    """Append this run's payment events to the ``payment_events`` table in ``folder``.
+
+    The table is append-only and survives ledger purges: a key that a replay
+    creates again finds its payment events still there.
+    """
+    payment_events(marks, settled, reverted).write.mode("append").parquet(folder)
+
+
+def missing_payments(submissions: DataFrame, txs: DataFrame) -> DataFrame:
+    """Submitted payout ids that never reached the chain."""
+    ids = distinct_submissions(submissions).groupBy("transaction_id").agg(F.min("producer").alias("producer"))
+    return ids.join(txs.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti")

@@ -1,0 +1,17 @@
+"""Independent DuckDB statements of what some ledger queries return, used to test them.
+
+Each ``.sql`` file in this folder is a complete query over the input tables
+(registered as views under their names) and is named after the query it
+checks.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to its DuckDB SQL text."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

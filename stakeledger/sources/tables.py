@@ -53,9 +53,19 @@ SCHEMAS: dict[str, str] = {
     "address_lists": "list_name string, payload string",
 }
 
-# Settings tables hold one row per tracked producer or plan step.  They are
-# broadcast to every task, so their size is checked when they are loaded.
+# Settings tables hold one row per tracked producer or plan step, and tables
+# derived from them stay that small.  They are broadcast to every task, so
+# their size is checked when they are loaded; above the bound the hint is
+# switched off and Spark plans ordinary (adaptive) joins instead.
 SETTINGS_BROADCAST_ROWS = 100_000
+SETTINGS_BROADCAST_CONF = "stakeledger.settings.broadcast"
+
+
+def settings_table(df: DataFrame) -> DataFrame:
+    """Hint a settings-sized table for broadcast, unless its size check failed."""
+    if df.sparkSession.conf.get(SETTINGS_BROADCAST_CONF, "true") == "true":
+        return F.broadcast(df)
+    return df
 
 
 @dataclass
@@ -73,11 +83,6 @@ class Chain:
     payout_submissions: DataFrame | None = None
     address_lists: DataFrame | None = None
     params: ChainParams = field(default_factory=lambda: DEFAULT_PARAMS)
-    settings_broadcast: bool = True
-
-    def settings(self, df: DataFrame) -> DataFrame:
-        """Hint a settings-derived table for broadcast when its size was checked."""
-        return F.broadcast(df) if self.settings_broadcast else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,7 +98,7 @@ def load_chain(spark: SparkSession, folder: str, params: ChainParams = DEFAULT_P
     """
     producers = read_table(spark, folder, "producers")
     plans = read_table(spark, folder, "plans").dropDuplicates()
-    small = max(producers.count(), plans.count()) <= SETTINGS_BROADCAST_ROWS
+    check_settings_size(producers, plans)
     return Chain(
         spark=spark,
         blocks=read_table(spark, folder, "chain_blocks"),
@@ -106,5 +111,11 @@ def load_chain(spark: SparkSession, folder: str, params: ChainParams = DEFAULT_P
         payout_submissions=read_table(spark, folder, "payout_submissions"),
         address_lists=read_table(spark, folder, "address_lists"),
         params=params,
-        settings_broadcast=small,
     )
+
+
+def check_settings_size(producers: DataFrame, plans: DataFrame) -> None:
+    """Count the settings tables and allow broadcasting them only when they are within the bound."""
+    rows = producers.select("producer").unionByName(plans.select("producer")).count()
+    small = rows <= SETTINGS_BROADCAST_ROWS
+    producers.sparkSession.conf.set(SETTINGS_BROADCAST_CONF, "true" if small else "false")
