@@ -43,6 +43,10 @@ class Ledger:
         self.checkpoint = checkpoint
         self.from_height = from_height
         self.seeds = seeds
+        # Pay-run options: allocation keys already billed by earlier runs, and
+        # whether periods close only after the plan's guard time.
+        self.billed: DataFrame | None = None
+        self.guarded = False
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -206,10 +210,11 @@ class Ledger:
 
     # -- billing (parameterised by the run time ``now``) -----------------------------------
     def labels(self, now: int) -> DataFrame:
-        return Y.pay_period_labels(self.ledger_blocks, self.present_plan(now), now)
+        return Y.pay_period_labels(self.ledger_blocks, self.present_plan(now), now, self.guarded)
 
     def due_bill(self, now: int) -> DataFrame:
-        return Y.due_bill(self.adjusted, self.labels(now), self.marks, self.chain.producers)
+        marks = self.marks if self.billed is None else self.marks.select(*S.KEY).unionByName(self.billed.select(*S.KEY))
+        return Y.due_bill(self.adjusted, self.labels(now), marks, self.chain.producers)
 
     def bill_items(self, now: int) -> DataFrame:
         return Y.bill_items(self.due_bill(now))

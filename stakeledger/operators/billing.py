@@ -26,10 +26,17 @@ def _merging(producers: DataFrame) -> DataFrame:
     )
 
 
-def pay_period_labels(blocks: DataFrame, present: DataFrame, now: int) -> DataFrame:
-    """Each ledger block's pay period under the plan in force at ``now``, and whether it has closed."""
-    plan = settings_table(present.select("producer", "payperiod", "payoffset"))
-    cutoff = period_cutoff(F.lit(now).cast("bigint"), F.col("payperiod"), F.col("payoffset"))
+def pay_period_labels(blocks: DataFrame, present: DataFrame, now: int, guarded: bool = False) -> DataFrame:
+    """Each ledger block's pay period under the plan in force at ``now``, and whether it has closed.
+
+    With ``guarded`` a period counts as closed only once it has been over for
+    the plan's guard time (minutes), so late revisions can still land first.
+    """
+    plan = settings_table(present.select("producer", "payperiod", "payoffset", "guardtime"))
+    at = F.lit(now).cast("bigint")
+    if guarded:
+        at = at - F.coalesce(F.col("guardtime"), F.lit(0)).cast("bigint") * 60
+    cutoff = period_cutoff(at, F.col("payperiod"), F.col("payoffset"))
     return blocks.select("height", "producer", "unix_time").join(plan, "producer").select(
         "height",
         "producer",

@@ -31,6 +31,9 @@ from stakeledger.sources import export as X
 from stakeledger.sources import transactions as T
 from stakeledger.sources.ledger_store import LedgerStore
 from stakeledger.sources.tables import Chain, load_chain
+from stakeledger.streaming import events as EV
+from stakeledger.streaming.ledger_stream import LedgerStream
+from stakeledger.streaming.pay_runs import PayRunStream, settlement_states, watch_settlements
 
 # Fee parameters of a pay run: fixed addon bytes and rate per byte, as the
 # network's dynamic-fee rule uses them.
@@ -530,3 +533,52 @@ def top_voters_by_weight(spark: SparkSession, folder: str) -> DataFrame:
     tips = R.ledger_tip(L.forged_blocks, L.chain.producers)
     return I.top_voters_by_weight(L.ledger_weights, tips, TOP_VOTERS)
 
+
+
+# -- streaming over the node's event feed ------------------------------------------------------
+
+def _events_path(folder: str) -> str:
+    return f"{folder}/node_events.parquet"
+
+
+def canonical_chain_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the node event feed (as a checkpointed stream) into the canonical chain."""
+    root = new_work_dir(spark, "event-state")
+    EV.run_event_stream(EV.read_event_stream(spark, _events_path(folder)), root)
+    return EV.canonical_chain(EV.EventState(spark, root))
+
+
+def _ledger_stream(spark: SparkSession, folder: str) -> LedgerStream:
+    stream = LedgerStream(spark, load_chain(spark, folder), new_work_dir(spark, "ledger-stream"))
+    stream.run(EV.read_event_stream(spark, _events_path(folder)))
+    return stream
+
+
+def stream_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked allocations of the ledger kept current from the event feed."""
+    return _ledger_stream(spark, folder).booked_allocations()
+
+
+def stream_reverts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per height with a reverted tracked block: reverted ids, the live block, and ledger rows after the stream."""
+    return _ledger_stream(spark, folder).revert_summary()
+
+
+def stream_antibot(spark: SparkSession, folder: str) -> DataFrame:
+    """Voter rows of the streamed ledger after anti-bot revisions from the live transactions."""
+    return _ledger_stream(spark, folder).revised_voter_rows()
+
+
+def stream_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlement state of every submitted payout id from the event feed."""
+    c = load_chain(spark, folder)
+    root = new_work_dir(spark, "settlements")
+    watch_settlements(EV.read_event_stream(spark, _events_path(folder)), c.payout_submissions, root)
+    return settlement_states(spark, root, c.payout_submissions, c.blocks, c.params)
+
+
+def stream_pay_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment batches of the pay runs made while the event feed is processed, by event time."""
+    stream = PayRunStream(spark, load_chain(spark, folder), new_work_dir(spark, "pay-stream"), addon=FEE_ADDON, rate=FEE_RATE)
+    stream.run(EV.read_event_stream(spark, _events_path(folder)))
+    return stream.payment_batches()
