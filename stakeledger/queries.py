@@ -10,6 +10,7 @@ the last block, and ``now`` at the last block's time.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,30 @@ FEE_RATE = 10
 TOP_VOTERS = 10
 
 
+# DuckDB statements, over the input tables registered as views under their
+# names, that state independently what some queries return.  Each file sits
+# beside the code of its query and is named for what it computes.
+_PACKAGE = Path(__file__).parent
+REFERENCE_SQL_FILES = {
+    "fees_paid": "operators/fees_paid.sql",
+    "block_economics": "operators/block_economics.sql",
+    "protocol_donations": "operators/protocol_donations.sql",
+    "producer_income": "operators/producer_income.sql",
+    "last_forged_block": "operators/last_forged_block.sql",
+    "missed_rounds": "operators/missed_rounds.sql",
+    "inbound_transfers": "operators/inbound_transfers.sql",
+    "outbound_transfers": "operators/outbound_transfers.sql",
+    "tx_transfer_legs": "sources/tx_transfer_legs.sql",
+    "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
+    "stream_settlements": "streaming/stream_settlements.sql",
+}
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to the text of its DuckDB reference statement."""
+    return {name: (_PACKAGE / rel).read_text() for name, rel in REFERENCE_SQL_FILES.items()}
+
+
 @dataclass(frozen=True)
 class ChainFacts:
     """Scalars of a chain that default parameters are derived from."""

@@ -1,0 +1,36 @@
+"""Helpers to compare a Spark query result with a DuckDB reference statement."""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = (
+    "chain_blocks", "chain_txs", "wallets", "producers", "plans", "missed_slots",
+    "node_events", "payout_submissions", "address_lists",
+)
+
+
+def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+    """Rows of ``sql`` run by DuckDB over the tables of ``folder`` registered as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return str(v.normalize()) if v == v.to_integral() else str(v)
+    return v
+
+
+def canonical(rows) -> list[tuple]:
+    """Rows as sorted tuples of comparable values."""
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
