@@ -103,11 +103,35 @@ def order_items(items: DataFrame, orders: DataFrame, merged: DataFrame) -> DataF
     return by_period.unionByName(single)
 
 
+def order_positions(rows: DataFrame, order: list[str], sort: list[str]) -> DataFrame:
+    """0-based position of each row within its order by ``sort``, without sorting an order in one task.
+
+    Rows are range-partitioned on ``order + sort``, so every partition holds a
+    contiguous slice of the global sort.  Each slice is numbered locally, and
+    the count of an order's rows in earlier partitions (a table of one row per
+    partition and order) is added as the offset.  A merged order of every
+    voter of a large producer is thus numbered by many tasks.
+    """
+    ranged = rows.repartitionByRange(*order, *sort).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *order).orderBy(*sort)
+    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    earlier = Window.partitionBy(*order).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy("_part", *order)
+        .agg(F.count("*").alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
+    )
+    return (
+        numbered.join(offsets, ["_part", *order])
+        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def chunk_orders(order_rows: DataFrame, limit: int) -> DataFrame:
     """Cut each order into batches of at most ``limit`` recipients, in (payee type, address) order."""
-    w = Window.partitionBy("producer", "order_no").orderBy("payee_type", "address")
-    pos = F.row_number().over(w) - 1
-    return order_rows.withColumn("position", pos).select(
+    return order_positions(order_rows, ["producer", "order_no"], ["payee_type", "address"]).select(
         "producer",
         "order_no",
         F.call_function("div", F.col("position"), F.lit(limit)).cast("int").alias("chunk"),

@@ -54,7 +54,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute a table once, write it as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows in
+    one job (an RDD checkpoint of an uncached plan computes it twice), and
+    later readers get column pruning, pushed filters and file statistics for
+    adaptive planning.  An executor lost afterwards costs nothing: the rows
+    are already in shared storage.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
