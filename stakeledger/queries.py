@@ -57,6 +57,8 @@ REFERENCE_SQL_FILES = {
     "inbound_transfers": "operators/inbound_transfers.sql",
     "outbound_transfers": "operators/outbound_transfers.sql",
     "tx_transfer_legs": "sources/tx_transfer_legs.sql",
+    "vote_casts": "sources/vote_casts.sql",
+    "voter_roll": "operators/voter_roll.sql",
     "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
     "stream_settlements": "streaming/stream_settlements.sql",
 }
