@@ -88,8 +88,8 @@ def lock_claims(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFra
 
 
 def locks(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
-    """Lock transactions with their escrowed amount."""
-    return txs.filter(is_type(params.lock) & F.col("amount").isNotNull()).select(
+    """Lock transactions with their escrowed amount (a lock without an amount still counts, moving nothing)."""
+    return txs.filter(is_type(params.lock)).select(
         F.col("id").alias("lock_id"), F.col("block_height").alias("lock_height"), "sender_id", "recipient_id", "amount"
     )
 
@@ -153,7 +153,11 @@ def net_balance_change(
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("address").agg(F.sum("d").alias("delta"))
+    return (
+        union.filter(F.col("address").isNotNull())
+        .groupBy("address")
+        .agg(F.sum(F.coalesce("d", F.lit(0))).cast("bigint").alias("delta"))
+    )
 
 
 def balance_deltas(

@@ -59,6 +59,11 @@ REFERENCE_SQL_FILES = {
     "tx_transfer_legs": "sources/tx_transfer_legs.sql",
     "vote_casts": "sources/vote_casts.sql",
     "voter_roll": "operators/voter_roll.sql",
+    "balances_asof": "operators/balances_asof.sql",
+    "net_balance_change": "operators/net_balance_change.sql",
+    "inbound_claimed_locks": "operators/inbound_claimed_locks.sql",
+    "outbound_claimed_locks": "operators/outbound_claimed_locks.sql",
+    "onchain_payouts_received": "operators/onchain_payouts_received.sql",
     "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
     "stream_settlements": "streaming/stream_settlements.sql",
 }
