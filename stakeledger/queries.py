@@ -58,6 +58,9 @@ REFERENCE_SQL_FILES = {
     "outbound_transfers": "operators/outbound_transfers.sql",
     "tx_transfer_legs": "sources/tx_transfer_legs.sql",
     "vote_casts": "sources/vote_casts.sql",
+    "vote_history": "sources/vote_history.sql",
+    "snapshot_roll": "operators/snapshot_roll.sql",
+    "missed_slot_list": "operators/missed_slot_list.sql",
     "voter_roll": "operators/voter_roll.sql",
     "balances_asof": "operators/balances_asof.sql",
     "net_balance_change": "operators/net_balance_change.sql",
