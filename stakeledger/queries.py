@@ -59,6 +59,11 @@ REFERENCE_SQL_FILES = {
     "tx_transfer_legs": "sources/tx_transfer_legs.sql",
     "vote_casts": "sources/vote_casts.sql",
     "vote_history": "sources/vote_history.sql",
+    "validate_address_lists": "sources/validate_address_lists.sql",
+    "normalize_plans": "plans/normalize_plans.sql",
+    "effective_plan_per_block": "plans/effective_plan_per_block.sql",
+    "present_plan": "plans/present_plan.sql",
+    "first_allocating_plan": "plans/first_allocating_plan.sql",
     "snapshot_roll": "operators/snapshot_roll.sql",
     "missed_slot_list": "operators/missed_slot_list.sql",
     "voter_roll": "operators/voter_roll.sql",

@@ -27,6 +27,10 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, Decimal):
         return str(v.normalize()) if v == v.to_integral() else str(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
