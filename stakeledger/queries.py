@@ -61,6 +61,12 @@ REFERENCE_SQL_FILES = {
     "vote_history": "sources/vote_history.sql",
     "validate_address_lists": "sources/validate_address_lists.sql",
     "normalize_plans": "plans/normalize_plans.sql",
+    "vote_weights": "operators/vote_weights.sql",
+    "block_totals": "operators/block_totals.sql",
+    "reserve_allocations": "operators/reserve_allocations.sql",
+    "donee_allocations": "operators/donee_allocations.sql",
+    "voter_allocations": "operators/voter_allocations.sql",
+    "allocate": "operators/allocate.sql",
     "effective_plan_per_block": "plans/effective_plan_per_block.sql",
     "present_plan": "plans/present_plan.sql",
     "first_allocating_plan": "plans/first_allocating_plan.sql",
