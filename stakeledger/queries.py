@@ -67,6 +67,12 @@ REFERENCE_SQL_FILES = {
     "donee_allocations": "operators/donee_allocations.sql",
     "voter_allocations": "operators/voter_allocations.sql",
     "allocate": "operators/allocate.sql",
+    "antibot_attribution": "operators/antibot_attribution.sql",
+    "clawback_transfers": "operators/clawback_transfers.sql",
+    "clawback_votes": "operators/clawback_votes.sql",
+    "redistribute": "operators/redistribute.sql",
+    "mark_submitted": "operators/mark_submitted.sql",
+    "apply_adjustments": "operators/apply_adjustments.sql",
     "effective_plan_per_block": "plans/effective_plan_per_block.sql",
     "present_plan": "plans/present_plan.sql",
     "first_allocating_plan": "plans/first_allocating_plan.sql",

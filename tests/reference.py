@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -25,6 +26,8 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return str(v.normalize()) if v == v.to_integral() else str(v)
     if isinstance(v, dict):
