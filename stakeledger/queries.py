@@ -73,6 +73,17 @@ REFERENCE_SQL_FILES = {
     "redistribute": "operators/redistribute.sql",
     "mark_submitted": "operators/mark_submitted.sql",
     "apply_adjustments": "operators/apply_adjustments.sql",
+    "pay_period_labels": "operators/pay_period_labels.sql",
+    "due_bill": "operators/due_bill.sql",
+    "bill_items": "operators/bill_items.sql",
+    "orders_by_period": "operators/orders_by_period.sql",
+    "orders_merged": "operators/orders_merged.sql",
+    "chunk_orders": "operators/chunk_orders.sql",
+    "payment_memo": "operators/payment_memo.sql",
+    "batch_fee": "operators/batch_fee.sql",
+    "deduct_fee": "operators/deduct_fee.sql",
+    "check_funds": "operators/check_funds.sql",
+    "pay_run": "jobs/pay_run.sql",
     "effective_plan_per_block": "plans/effective_plan_per_block.sql",
     "present_plan": "plans/present_plan.sql",
     "first_allocating_plan": "plans/first_allocating_plan.sql",
