@@ -84,6 +84,30 @@ REFERENCE_SQL_FILES = {
     "deduct_fee": "operators/deduct_fee.sql",
     "check_funds": "operators/check_funds.sql",
     "pay_run": "jobs/pay_run.sql",
+    "build_reward_ledger": "jobs/build_reward_ledger.sql",
+    "settle_payments": "operators/settle_payments.sql",
+    "unsettle_reverted": "operators/unsettle_reverted.sql",
+    "unsettled_payments": "operators/unsettled_payments.sql",
+    "reconcile_payments": "operators/reconcile_payments.sql",
+    "settlement_reconciliation": "operators/settlement_reconciliation.sql",
+    "blocks_view": "operators/blocks_view.sql",
+    "allocations_view": "operators/allocations_view.sql",
+    "ledger_view": "operators/ledger_view.sql",
+    "audit_ledger": "operators/audit_ledger.sql",
+    "ledger_at_round": "operators/ledger_at_round.sql",
+    "ledger_at_height": "operators/ledger_at_height.sql",
+    "voters_at_height": "operators/voters_at_height.sql",
+    "address_record": "operators/address_record.sql",
+    "latest_voter_records": "operators/latest_voter_records.sql",
+    "ledger_tip": "operators/ledger_tip.sql",
+    "last_pay_attempt": "operators/last_pay_attempt.sql",
+    "last_paid": "operators/last_paid.sql",
+    "last_paid_detail": "operators/last_paid_detail.sql",
+    "pending_summary": "operators/pending_summary.sql",
+    "forging_stats": "operators/forging_stats.sql",
+    "voter_commitment": "operators/voter_commitment.sql",
+    "committed_voters": "operators/committed_voters.sql",
+    "antibot_report": "operators/antibot_report.sql",
     "effective_plan_per_block": "plans/effective_plan_per_block.sql",
     "present_plan": "plans/present_plan.sql",
     "first_allocating_plan": "plans/first_allocating_plan.sql",
