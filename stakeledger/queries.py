@@ -120,6 +120,14 @@ REFERENCE_SQL_FILES = {
     "outbound_claimed_locks": "operators/outbound_claimed_locks.sql",
     "onchain_payouts_received": "operators/onchain_payouts_received.sql",
     "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
+    "producer_daily_revenue": "operators/producer_daily_revenue.sql",
+    "voter_earnings_statement": "operators/voter_earnings_statement.sql",
+    "top_voters_by_weight": "operators/top_voters_by_weight.sql",
+    "rollback_ledger": "jobs/rollback_ledger.sql",
+    "purge_from": "jobs/purge_from.sql",
+    "incremental_ledger_sync": "jobs/incremental_ledger_sync.sql",
+    "stream_allocations": "streaming/stream_allocations.sql",
+    "stream_antibot": "streaming/stream_antibot.sql",
     "stream_settlements": "streaming/stream_settlements.sql",
 }
 
