@@ -120,6 +120,12 @@ REFERENCE_SQL_FILES = {
     "outbound_claimed_locks": "operators/outbound_claimed_locks.sql",
     "onchain_payouts_received": "operators/onchain_payouts_received.sql",
     "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
+    "voter_churn_by_round": "operators/voter_churn_by_round.sql",
+    "plan_changes": "plans/plan_changes.sql",
+    "bot_scan": "operators/bot_scan.sql",
+    "snapshot_vs_replay": "operators/snapshot_vs_replay.sql",
+    "sync_status": "operators/sync_status.sql",
+    "stream_reverts": "streaming/stream_reverts.sql",
     "producer_daily_revenue": "operators/producer_daily_revenue.sql",
     "voter_earnings_statement": "operators/voter_earnings_statement.sql",
     "top_voters_by_weight": "operators/top_voters_by_weight.sql",
