@@ -603,7 +603,7 @@ list_addresses AS (
 vote_seq AS (
     SELECT id, sender_id, block_height,
            lag(id) OVER (PARTITION BY sender_id ORDER BY block_height, sequence, id) AS prev_id
-    FROM chain_txs WHERE (type_group = 2 AND type = 2) OR (type_group = 1 AND type = 3)
+    FROM vote_txs
 ),
 named AS (SELECT id, candidate AS producer, percent FROM casts WHERE candidate IN (SELECT producer FROM producers)),
 churn_pairs AS (

@@ -47,7 +47,7 @@ TOP_VOTERS = 10
 # names, that state independently what some queries return.  Each file sits
 # beside the code of its query and is named for what it computes.
 _PACKAGE = Path(__file__).parent
-REFERENCE_SQL_FILES = {
+CHECK_SQL_FILES = {
     "fees_paid": "operators/fees_paid.sql",
     "block_economics": "operators/block_economics.sql",
     "protocol_donations": "operators/protocol_donations.sql",
@@ -120,6 +120,7 @@ REFERENCE_SQL_FILES = {
     "outbound_claimed_locks": "operators/outbound_claimed_locks.sql",
     "onchain_payouts_received": "operators/onchain_payouts_received.sql",
     "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
+    "export_reports": "sources/export_reports.sql",
     "voter_churn_by_round": "operators/voter_churn_by_round.sql",
     "plan_changes": "plans/plan_changes.sql",
     "bot_scan": "operators/bot_scan.sql",
@@ -138,9 +139,9 @@ REFERENCE_SQL_FILES = {
 }
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name to the text of its DuckDB reference statement."""
-    return {name: (_PACKAGE / rel).read_text() for name, rel in REFERENCE_SQL_FILES.items()}
+def check_sql() -> dict[str, str]:
+    """Query name to the text of its DuckDB check statement."""
+    return {name: (_PACKAGE / rel).read_text() for name, rel in CHECK_SQL_FILES.items()}
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark query result with a DuckDB reference statement."""
+"""Helpers to compare a Spark query result with a DuckDB check statement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query with a DuckDB reference statement returns exactly the reference's rows."""
+"""Each query with a DuckDB check statement returns exactly the rows of its statement."""
 
 from __future__ import annotations
 
@@ -7,17 +7,17 @@ import os
 import pytest
 
 from stakeledger import queries as Q
-from tests.reference import canonical, duckdb_rows
+from tests.sqlcheck import canonical, duckdb_rows
 
-NAMES = sorted(Q.REFERENCE_SQL_FILES)
+NAMES = sorted(Q.CHECK_SQL_FILES)
 
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_query_matches_reference(spark, data_root, name, folder_name):
+def test_query_matches_check_sql(spark, data_root, name, folder_name):
     folder = os.path.join(data_root, folder_name)
     df = getattr(Q, name)(spark, folder)
     got = canonical(tuple(r) for r in df.collect())
-    want = canonical(duckdb_rows(folder, Q.reference_sql()[name]))
+    want = canonical(duckdb_rows(folder, Q.check_sql()[name]))
     assert len(got) == len(want)
     assert got == want
