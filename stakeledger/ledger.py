@@ -243,7 +243,8 @@ class Ledger:
     def pay_run(self, now: int, limit: int | None = None, addon: int = 0, rate: int = 1, dynamic: bool = True,
                 paying_only: bool = True) -> dict[str, DataFrame]:
         """All stages of one pay run: chunks, memos, fees, fee-deducted items and funding."""
-        chunks = self.chunks(now, limit, paying_only)
+        # Every later step reads the batches, so they are computed once.
+        chunks = self._keep(self.chunks(now, limit, paying_only))
         memos = self.memos(chunks, now)
         fees = Y.batch_fee(chunks, memos, self.chain.producers, addon, rate, dynamic)
         items = Y.deduct_fee(chunks, fees, self.chain.producers)

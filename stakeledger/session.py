@@ -24,7 +24,18 @@ def build_session(master: str = "local[8]", app: str = "stake-ledger", shuffle_p
     """A session with the recommended settings (for local runs and tests)."""
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
-    conf.update({"spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.ui.enabled": "false"})
+    conf.update(
+        {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.ui.enabled": "false",
+            # A local driver also runs the tasks; the ledger's plans are deep, so
+            # keep few finished query descriptions in the status store.
+            "spark.driver.memory": "6g",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "100",
+            "spark.ui.retainedStages": "200",
+        }
+    )
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
