@@ -369,10 +369,10 @@ labels AS (
            strftime(DATE '1970-01-01' + ((l.unix_time - p.payoffset * 3600) // 86400)::INTEGER, '%m') AS m,
            strftime(DATE '1970-01-01' + ((l.unix_time - p.payoffset * 3600) // 86400)::INTEGER, '%d') AS d,
            (1 + ((l.unix_time - p.payoffset * 3600) % 86400) // 3600 // CASE WHEN p.payperiod = 0 THEN 24 ELSE p.payperiod END)::INTEGER AS q,
-           (n.now - ((((n.now - p.payoffset * 3600) % (CASE WHEN p.payperiod = 0 THEN 24 ELSE p.payperiod END * 3600))
+           ((SELECT now FROM now_t) - (((((SELECT now FROM now_t) - p.payoffset * 3600) % (CASE WHEN p.payperiod = 0 THEN 24 ELSE p.payperiod END * 3600))
                       + CASE WHEN p.payperiod = 0 THEN 24 ELSE p.payperiod END * 3600)
                      % (CASE WHEN p.payperiod = 0 THEN 24 ELSE p.payperiod END * 3600)))::BIGINT AS cutoff
-    FROM ledger_blocks l JOIN present p USING (producer) CROSS JOIN now_t n
+    FROM ledger_blocks l JOIN present p USING (producer)
 ),
 due AS (
     SELECT a.height, a.address, a.payee_type, a.payee_ord, a.producer, lb.y, lb.m, lb.d, lb.q, a.allotment

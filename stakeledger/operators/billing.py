@@ -103,32 +103,41 @@ def order_items(items: DataFrame, orders: DataFrame, merged: DataFrame) -> DataF
     return by_period.unionByName(single)
 
 
-def order_positions(rows: DataFrame, order: list[str], sort: list[str]) -> DataFrame:
-    """0-based position of each row within its order by ``sort``, without sorting an order in one task.
+def running_total(rows: DataFrame, order: list[str], sort: list[str], value: str, name: str) -> DataFrame:
+    """Inclusive running sum of ``value`` within each ``order`` group by ``sort``, without one task per group.
 
     Rows are range-partitioned on ``order + sort``, so every partition holds a
-    contiguous slice of the global sort.  Each slice is numbered locally, and
-    the count of an order's rows in earlier partitions (a table of one row per
-    partition and order) is added as the offset.  A merged order of every
-    voter of a large producer is thus numbered by many tasks.
+    contiguous slice of the global sort.  Each slice is summed locally, and
+    the total of the group's rows in earlier partitions (a table of one row
+    per partition and group) is added as the offset.  A group as large as a
+    third of the data is thus handled by many tasks.
     """
     ranged = rows.repartitionByRange(*order, *sort).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part", *order).orderBy(*sort)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    local = Window.partitionBy("_part", *order).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_local", F.sum(value).over(local))
     earlier = Window.partitionBy(*order).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        numbered.groupBy("_part", *order)
-        .agg(F.count("*").alias("_n"))
+        summed.groupBy("_part", *order)
+        .agg(F.sum(value).alias("_n"))
         .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         .drop("_n")
     )
     return (
-        numbered.join(offsets, ["_part", *order])
-        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
+        summed.join(offsets, ["_part", *order])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
 
 
+def order_positions(rows: DataFrame, order: list[str], sort: list[str]) -> DataFrame:
+    """0-based position of each row within its order by ``sort``, without sorting an order in one task."""
+    return (
+        running_total(rows.withColumn("_one", F.lit(1).cast("bigint")), order, sort, "_one", "_count")
+        .withColumn("position", F.col("_count") - 1)
+        .drop("_one", "_count")
+    )
+
+
 def chunk_orders(order_rows: DataFrame, limit: int) -> DataFrame:
     """Cut each order into batches of at most ``limit`` recipients, in (payee type, address) order."""
     return order_positions(order_rows, ["producer", "order_no"], ["payee_type", "address"]).select(
@@ -235,33 +244,58 @@ def check_funds(items: DataFrame, fees: DataFrame, wallets: DataFrame, producers
     """Which batches the producer's wallet can fund, trying each in order and skipping the unaffordable.
 
     This is a greedy fold, not a prefix sum: a skipped batch leaves the balance
-    as it was and later batches are still tried.  The fold runs per producer
-    over its batch totals (one small struct per batch, not per row).
+    as it was and later batches are still tried.  Up to the first batch the
+    balance cannot cover, every batch is funded, so that prefix is settled by
+    a distributed running total.  Only the batches from the first shortfall on
+    go through the sequential fold, one small struct per batch; a producer
+    whose wallet covers everything never reaches it.
     """
     paid = items.groupBy("producer", "order_no", "chunk").agg(F.sum("amount").alias("paid"))
-    cost = (
-        fees.select("producer", "order_no", "chunk", "fee")
-        .join(paid, ["producer", "order_no", "chunk"], "left")
-        .select("producer", "order_no", "chunk", (F.coalesce("paid", F.lit(0)) + F.col("fee")).cast("bigint").alias("cost"))
-    )
     start = settings_table(
         producers.select("producer", "address").join(wallets.select("address", "balance"), "address", "left").select(
             "producer", F.coalesce("balance", F.lit(0).cast("bigint")).alias("start_balance")
         )
     )
+    cost = (
+        fees.select("producer", "order_no", "chunk", "fee")
+        .join(paid, ["producer", "order_no", "chunk"], "left")
+        .join(start, "producer", "left")
+        .select(
+            "producer",
+            "order_no",
+            "chunk",
+            (F.coalesce("paid", F.lit(0)) + F.col("fee")).cast("bigint").alias("cost"),
+            F.coalesce("start_balance", F.lit(0).cast("bigint")).alias("start_balance"),
+        )
+    )
+    batch = F.struct("order_no", "chunk")
+    ran = running_total(cost, ["producer"], ["order_no", "chunk"], "cost", "spent")
+    shortfall = (
+        ran.filter(F.col("spent") > F.col("start_balance"))
+        .groupBy("producer")
+        .agg(F.min_by(F.struct(batch.alias("at"), (F.col("start_balance") - F.col("spent") + F.col("cost")).alias("left")), batch).alias("s"))
+        .select("producer", F.col("s.at").alias("short_at"), F.col("s.left").alias("left"))
+    )
+    marked = ran.join(shortfall, "producer", "left")
+    before = F.col("short_at").isNull() | (batch < F.col("short_at"))
+    prefix = marked.filter(before).select(
+        "producer",
+        "order_no",
+        "chunk",
+        "cost",
+        F.lit(True).alias("funded"),
+        (F.col("start_balance") - F.col("spent")).cast("bigint").alias("balance_after"),
+    )
     step_type = "struct<order_no:int,chunk:int,cost:bigint,funded:boolean,balance_after:bigint>"
     folded = (
-        cost.groupBy("producer")
-        .agg(F.array_sort(F.collect_list(F.struct("order_no", "chunk", "cost"))).alias("batches"))
-        .join(start, "producer", "left")
+        marked.filter(~before)
+        .groupBy("producer")
+        .agg(F.array_sort(F.collect_list(F.struct("order_no", "chunk", "cost"))).alias("batches"), F.first("left").alias("left"))
         .select(
             "producer",
             F.aggregate(
                 "batches",
-                F.struct(
-                    F.coalesce("start_balance", F.lit(0).cast("bigint")).alias("bal"),
-                    F.array().cast(f"array<{step_type}>").alias("out"),
-                ),
+                F.struct(F.col("left").alias("bal"), F.array().cast(f"array<{step_type}>").alias("out")),
                 lambda acc, b: F.struct(
                     F.when(b.cost <= acc.bal, acc.bal - b.cost).otherwise(acc.bal).alias("bal"),
                     F.array_append(
@@ -278,4 +312,4 @@ def check_funds(items: DataFrame, fees: DataFrame, wallets: DataFrame, producers
             ).out.alias("steps"),
         )
     )
-    return folded.select("producer", F.inline("steps"))
+    return prefix.unionByName(folded.select("producer", F.inline("steps")))

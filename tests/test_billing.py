@@ -11,11 +11,15 @@ from stakeledger.operators.billing import batch_fee, check_funds, deduct_fee, or
 from stakeledger.sources.tables import SCHEMAS
 
 
-def _producer(spark, **flags):
+def _producer_row(name="p", address="P" * 34, **flags):
     row = {f.split()[0]: None for f in SCHEMAS["producers"].split(", ")}
-    row.update(producer="p", address="P" * 34, public_key="02" + "00" * 32)
+    row.update(producer=name, address=address, public_key="02" + "00" * 32)
     row.update(flags)
-    return spark.createDataFrame([tuple(row.values())], SCHEMAS["producers"])
+    return tuple(row.values())
+
+
+def _producer(spark, **flags):
+    return spark.createDataFrame([_producer_row(**flags)], SCHEMAS["producers"])
 
 
 def test_order_positions_match_a_single_sorted_numbering(spark):
@@ -55,3 +59,29 @@ def test_funding_skips_unaffordable_batches_and_tries_later_ones(spark):
     wallets = spark.createDataFrame([("P" * 34, None, 100, None)], SCHEMAS["wallets"])
     got = {r.chunk: r.funded for r in check_funds(items, fees, wallets, _producer(spark)).collect()}
     assert got == {0: True, 1: False, 2: True}
+
+
+def test_funding_matches_a_sequential_fold_on_random_batches(spark):
+    rnd = random.Random(11)
+    fee_rows, item_rows, wallet_rows, producer_rows, want = [], [], [], [], {}
+    for p in range(4):
+        name, address = f"p{p}", f"{p}" * 34
+        balance = rnd.choice([0, 50, 500, 5000])
+        wallet_rows.append((address, None, balance, None))
+        producer_rows.append(name)
+        bal = balance
+        for order_no in range(1, 4):
+            for chunk in range(rnd.randrange(1, 5)):
+                amount, fee = rnd.randrange(0, 300), rnd.randrange(0, 20)
+                item_rows.append((name, order_no, chunk, amount))
+                fee_rows.append((name, order_no, chunk, fee))
+                cost = amount + fee
+                funded = cost <= bal
+                bal = bal - cost if funded else bal
+                want[(name, order_no, chunk)] = (cost, funded, bal)
+    items = spark.createDataFrame(item_rows, "producer string, order_no int, chunk int, amount bigint")
+    fees = spark.createDataFrame(fee_rows, "producer string, order_no int, chunk int, fee bigint")
+    wallets = spark.createDataFrame(wallet_rows, SCHEMAS["wallets"])
+    producers = spark.createDataFrame([_producer_row(n, f"{i}" * 34) for i, n in enumerate(producer_rows)], SCHEMAS["producers"])
+    got = {(r.producer, r.order_no, r.chunk): (r.cost, r.funded, r.balance_after) for r in check_funds(items, fees, wallets, producers).collect()}
+    assert got == want
