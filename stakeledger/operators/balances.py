@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.functions.money import portion
-from stakeledger.sources.transactions import is_type
+from stakeledger.sources.transactions import LEGS_SCHEMA, is_type
 from stakeledger.sources.tables import settings_table
 
 
@@ -160,6 +160,61 @@ def net_balance_change(
     )
 
 
+def transfer_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
+    """Fees and transfer values as ``(address, height, delta)`` rows, from one pass over the transactions.
+
+    Every transaction debits its fee from its sender; every readable leg of a
+    transfer (or the top-level amount of a legacy transfer) credits its
+    recipient and debits the sender.  Locks move nothing here.
+    """
+    multi = is_type(params.transfer)
+    legacy = is_type(params.legacy_transfer)
+    move_type = "struct<address:string,delta:bigint>"
+    parsed = F.from_json("asset", LEGS_SCHEMA).transfers
+    legs = (
+        F.when(multi, F.transform(parsed, lambda x: F.struct(x.recipientId.alias("address"), x.amount.try_cast("bigint").alias("delta"))))
+        .when(legacy, F.array(F.struct(F.col("recipient_id").alias("address"), F.col("amount").alias("delta"))))
+        .otherwise(F.array())
+        .cast(f"array<{move_type}>")
+    )
+    # A transfer whose asset holds no legs still pays its fee, so a missing list is empty, not NULL.
+    readable = F.filter(F.coalesce(legs, F.array().cast(f"array<{move_type}>")), lambda x: x.delta.isNotNull())
+    moves = F.concat(
+        F.array(F.struct(F.col("sender_id").alias("address"), (-F.col("fee")).alias("delta")).cast(move_type)),
+        readable,
+        F.transform(readable, lambda x: F.struct(F.col("sender_id").alias("address"), (-x.delta).alias("delta"))),
+    )
+    return txs.select(F.col("block_height").alias("height"), F.inline(moves))
+
+
+def claimed_lock_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
+    """Claimed locks as movements at the height of their first claim, from one pass over locks and claims.
+
+    Locks and claims are keyed by the lock id (a claim names it) and grouped
+    once; open and refunded locks move nothing.
+    """
+    lock, claim = is_type(params.lock), is_type(params.claim)
+    keyed = txs.filter(lock | claim).select(
+        F.when(lock, F.col("id")).otherwise(F.get_json_object("asset", "$.claim.lockTransactionId")).alias("lock_id"),
+        F.when(lock, F.struct("sender_id", "recipient_id", "amount")).alias("lock"),
+        F.when(claim, F.col("block_height")).alias("claim_height"),
+    )
+    claimed = (
+        keyed.groupBy("lock_id")
+        .agg(F.max("lock").alias("lock"), F.min("claim_height").alias("height"))
+        .filter(F.col("lock").isNotNull() & F.col("height").isNotNull())
+    )
+    return claimed.select(
+        "height",
+        F.inline(
+            F.array(
+                F.struct(F.col("lock.recipient_id").alias("address"), F.col("lock.amount").alias("delta")),
+                F.struct(F.col("lock.sender_id").alias("address"), (-F.col("lock.amount")).alias("delta")),
+            )
+        ),
+    )
+
+
 def balance_deltas(
     economics: DataFrame,
     blocks: DataFrame,
@@ -170,10 +225,11 @@ def balance_deltas(
 ) -> DataFrame:
     """Every balance movement of the chain as ``(address, height, delta)``, summed per address and height.
 
-    A claimed lock moves its amount at the height of its first claim, from the
-    lock's sender to its recipient; open and refunded locks move nothing.
-    Summing per (address, height) first bounds the rows of even the busiest
-    wallet by the number of blocks.
+    The transactions table, the largest input, is read twice: once for fees
+    and transfers, once for locks and claims.  A claimed lock moves its amount
+    at the height of its first claim, from the lock's sender to its recipient;
+    open and refunded locks move nothing.  Summing per (address, height) first
+    bounds the rows of even the busiest wallet by the number of blocks.
     """
     keyed = settings_table(producers.select("address", F.col("public_key").alias("generator_public_key")))
     income = (
@@ -182,16 +238,8 @@ def balance_deltas(
         .select("address", "height", (F.col("reward") - F.col("funds") + F.col("total_fee") - F.col("burned")).alias("delta"))
     )
     donations = blocks.select("height", F.explode("donations").alias("address", "delta"))
-    value = legs.filter(F.col("kind").isin("transfer", "legacy"))
-    inbound = value.select(F.col("recipient").alias("address"), F.col("block_height").alias("height"), F.col("amount").alias("delta"))
-    outbound = value.select(F.col("sender_id").alias("address"), F.col("block_height").alias("height"), (-F.col("amount")).alias("delta"))
-    first_claim = lock_claims(txs, params).groupBy("lock_id").agg(F.min("claim_height").alias("height"))
-    claimed = locks(txs, params).join(first_claim, "lock_id")
-    lock_in = claimed.select(F.col("recipient_id").alias("address"), "height", F.col("amount").alias("delta"))
-    lock_out = claimed.select(F.col("sender_id").alias("address"), "height", (-F.col("amount")).alias("delta"))
-    fees = txs.select(F.col("sender_id").alias("address"), F.col("block_height").alias("height"), (-F.col("fee")).alias("delta"))
     union = income
-    for p in (donations, inbound, outbound, lock_in, lock_out, fees):
+    for p in (donations, transfer_movements(txs, params), claimed_lock_movements(txs, params)):
         union = union.unionByName(p)
     return (
         union.filter(F.col("address").isNotNull())
