@@ -22,3 +22,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(Q.fees_paid(spark, sf001))
     assert "ReadSchema: struct<block_height:bigint,sender_id:string,fee:bigint>" in plan
     assert "PushedFilters" in plan
+
+
+def test_balance_plan_reads_the_transactions_table_few_times(spark, sf001):
+    from stakeledger.ledger import Ledger
+    from stakeledger.sources.tables import load_chain
+
+    plan = _plan(Ledger(load_chain(spark, sf001), checkpoint=False).weights)
+    # Fees and transfers share one pass and locks with claims another; the rest decode votes.
+    assert plan.count("chain_txs.parquet") <= 6
