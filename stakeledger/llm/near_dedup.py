@@ -17,6 +17,7 @@ from stakeledger.session import materialize
 # smallest of exponentially distributed values with the rate RATE.
 BASE, RATE = 1.001, 20.0
 REGISTERS, BAND = 120, 5  # registers in a sketch, and in each of its bands
+RANDOM_HEADS = 1  # turns of comparing a band's sets with one random set of it
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _TEXT_BITS = np.uint64(12)  # texts of one slice are numbered above the hashes
 
@@ -113,8 +114,8 @@ def _plausible(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a binary, b binary")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are at least ``percent`` % similar."""
+def _full_sets(docs: DataFrame, sets: DataFrame, names: DataFrame, size: int) -> DataFrame:
+    """All shingles of the sets named, from one document of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,24 +126,45 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
                     names=["set_name", "shingles"],
                 )
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_name")).distinct()
-    wanted = named.join(sets, "set_name").select("doc_id").distinct()
+    wanted = names.join(sets, "set_name").select("doc_id").distinct()
     full = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "set_name binary, shingles array<long>")
-    full = materialize(full.join(named, "set_name", "left_semi").dropDuplicates(["set_name"]), "shingle-sets")
+    return materialize(full.join(names, "set_name", "left_semi").dropDuplicates(["set_name"]), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are at least ``percent`` % similar."""
+    pairs = materialize(_plausible(pairs, sets, percent / 100 - 0.15), "plausible")
     side = lambda s: full.select(F.col("set_name").alias(s), F.col("shingles").alias(f"shingles_{s}"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    compared = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
-    return compared.where(100 * F.col("common") >= percent * (F.size("shingles_a") + F.size("shingles_b") - F.col("common"))).select("a", "b")
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+    similar = 100 * F.col("common") >= percent * (F.size("shingles_a") + F.size("shingles_b") - F.col("common"))
+    return compared.where(similar).select("a", "b")
+
+
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (``set_name``, ``component``) after those that links join have become one."""
+    end = lambda s: groups.select(F.col("set_name").alias(s), F.col("component").alias(f"component_{s}"))
+    ends = links.join(end("a"), "a").join(end("b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    merged = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return materialize(groups.join(merged, "component", "left").select("set_name", F.coalesce("merged", "component").alias("component")), "groups")
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of bands that still hold more than one group, with their groups."""
+    placed = members.join(groups, "set_name")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
+    return materialize(placed.join(mixed, "band"), "apart")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are at least ``percent`` % similar.
 
     Equal sets are one node from the start.  Sets that agree in a whole band of
-    registers are candidates: first each with the most copied set of its band,
-    which joins a group of copies without pairing its members; then those pairs
-    of a band that are not yet connected.  A pair is compared by its whole sets
-    if its sketches make a similarity near the limit likely.
+    registers are candidates.  Each is first compared with the most copied set
+    of its band, then with a few random ones it is not yet connected to, which
+    joins a group of copies without pairing its members.  In the end all pairs
+    of a band that are still apart are compared, so no link between groups is
+    missed.  A pair is compared by its whole sets if its sketches make a
+    similarity near the limit likely.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
     that can be reached over links, its own included) and ``kept``
@@ -160,34 +182,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     width = 2 * BAND
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))))
     members = sets.select("set_name", "copies", "n_shingles", F.explode(bands).alias("band"))
-    heads = members.groupBy("band").agg(F.count("*").alias("n"), F.max(F.struct("copies", "set_name"))["set_name"].alias("head")).where("n > 1").drop("n")
-    members = materialize(members.join(heads, "band"), "bands")
-    order = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    least = percent / 100 - 0.2
-
-    tried = materialize(members.where("set_name != head").select(*order(F.col("set_name"), F.col("head"))).distinct(), "pairs")
-    links = materialize(_verified(materialize(_plausible(tried, sets, least), "plausible"), docs, sets, size, percent), "verified")
-    groups = connected_components(links)
-    placed = members.join(groups.withColumnRenamed("node", "set_name"), "set_name", "left").withColumn("component", F.coalesce("component", "set_name"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
-    open_ = materialize(placed.join(mixed, "band").select("band", "set_name", "component", "n_shingles"), "open")
-    other = open_.select("band", *(F.col(c).alias(f"{c}_2") for c in ("set_name", "component", "n_shingles")))
-    alike = (100 * F.col("n_shingles") >= percent * F.col("n_shingles_2")) & (100 * F.col("n_shingles_2") >= percent * F.col("n_shingles"))
-    rest = open_.join(other, "band").where((F.col("component") != F.col("component_2")) & (F.col("set_name") < F.col("set_name_2")) & alike)
-    rest = rest.select(F.col("set_name").alias("a"), F.col("set_name_2").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = _verified(materialize(_plausible(rest, sets, least), "plausible"), docs, sets, size, percent)
-
-    # The later links join groups that the first links have made.
-    ends = groups.select(F.col("node").alias("a"), F.col("component").alias("x"))
-    more = more.join(ends, "a", "left").join(ends.select(F.col("a").alias("b"), F.col("x").alias("y")), "b", "left")
-    merged = connected_components(more.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
-    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    named = (
-        sets.join(groups.withColumnRenamed("node", "set_name"), "set_name", "left")
-        .withColumn("component", F.coalesce("component", "set_name"))
-        .join(merged, "component", "left")
-        .select("set_name", "doc_id", F.coalesce("merged", "component").alias("component"))
-    )
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = materialize(members.join(shared, "band"), "bands")
+    names = members.select("set_name").distinct()
+    full = _full_sets(docs, sets, names, size)
+    groups = names.withColumn("component", F.col("set_name"))
+    pair = (F.least("set_name", "head").alias("a"), F.greatest("set_name", "head").alias("b"))
+    for turn in range(1 + RANDOM_HEADS):
+        weight = F.xxhash64(F.lit(turn), "band", "set_name") if turn else F.col("copies")
+        apart = _apart(members, groups)
+        head = apart.groupBy("band").agg(F.max(F.struct(weight.alias("weight"), F.col("set_name"), F.col("component"))).alias("head"))
+        tried = apart.join(head.select("band", F.col("head.set_name").alias("head"), F.col("head.component").alias("other")), "band").where("component != other")
+        groups = _merge(groups, _verified(tried.select(*pair).distinct(), sets, full, percent))
+
+    apart = _apart(members, groups)
+    # A shingle that no other set holds cannot be common to a pair, which bounds a pair's similarity.
+    held = full.join(apart.select("set_name").distinct(), "set_name").select(F.xxhash64("set_name").alias("id"), F.explode("shingles").alias("shingle"))
+    alone = held.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sides = apart.withColumn("id", F.xxhash64("set_name")).join(alone, "id", "left")
+    sides = materialize(sides.select("band", "set_name", "component", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")), "sides")
+    other = sides.select("band", *(F.col(c).alias(f"{c}_2") for c in ("set_name", "component", "n_shingles", "shared")))
+    most = F.least("shared", "shared_2")
+    alike = 100 * most >= percent * (F.col("n_shingles") + F.col("n_shingles_2") - most)
+    rest = sides.join(other, "band").where((F.col("component") != F.col("component_2")) & (F.col("set_name") < F.col("set_name_2")) & alike)
+    groups = _merge(groups, _verified(rest.select(F.col("set_name").alias("a"), F.col("set_name_2").alias("b")).distinct(), sets, full, percent))
+
+    named = sets.join(groups, "set_name", "left").select("set_name", "doc_id", F.coalesce("component", "set_name").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "set_name").join(named.select("set_name", "component").join(smallest, "component"), "set_name", "left")
     component = F.coalesce("component_id", "doc_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stakeledger.llm.words import Words, slices, span_hashes, split_words, word_hashes
 
-BUCKET_BYTES = 32 << 20  # text whose windows meet in one bucket, about
+BUCKET_BYTES = 16 << 20  # text whose windows meet in one bucket, about
 
 
 def _pack(docs: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -57,7 +57,7 @@ def copied_windows(docs: DataFrame, length: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", most_bytes=16 << 20, most_rows=1 << 20):
+            for part in slices(batch, "text", most_bytes=4 << 20, most_rows=1 << 20):
                 part = part.take(pa.array(np.argsort(part.column("doc_id").to_numpy(zero_copy_only=False), kind="stable")))
                 words = split_words(part.column("text"))
                 text, start = words.text, np.arange(len(words.start))
