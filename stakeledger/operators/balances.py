@@ -263,9 +263,9 @@ def balances_at(deltas: DataFrame, probes: DataFrame, params: ChainParams = DEFA
         .unionByName(probes.select("address", "height").distinct().select("address", "height", F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("probe")))
         .withColumn("bucket", bucket)
     )
+    # Buckets that hold only probes get a total of 0, and so the balance carried into them.
     earlier = (
-        deltas.withColumn("bucket", bucket)
-        .groupBy("address", "bucket")
+        points.groupBy("address", "bucket")
         .agg(F.sum("delta").alias("bucket_total"))
         .withColumn(
             "offset",
@@ -282,8 +282,8 @@ def balances_at(deltas: DataFrame, probes: DataFrame, params: ChainParams = DEFA
     return (
         points.withColumn("running", F.sum("delta").over(inside))
         .filter("probe")
-        .join(earlier, ["address", "bucket"], "left")
-        .select("address", "height", (F.col("running") + F.coalesce("offset", F.lit(0))).cast("bigint").alias("balance"))
+        .join(earlier, ["address", "bucket"])
+        .select("address", "height", (F.col("running") + F.col("offset")).cast("bigint").alias("balance"))
     )
 
 

@@ -16,6 +16,7 @@ from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.operators.periods import label_text, period_cutoff, period_label
 from stakeledger.operators.settlement import KEY
 from stakeledger.sources.tables import settings_table
+from stakeledger.session import materialize
 
 PERIOD = ["y", "m", "d", "q"]
 
@@ -110,9 +111,11 @@ def running_total(rows: DataFrame, order: list[str], sort: list[str], value: str
     contiguous slice of the global sort.  Each slice is summed locally, and
     the total of the group's rows in earlier partitions (a table of one row
     per partition and group) is added as the offset.  A group as large as a
-    third of the data is thus handled by many tasks.
+    third of the data is thus handled by many tasks.  The slices are written
+    out once: range boundaries come from a sample, so computing them twice could
+    cut the rows in two different ways.
     """
-    ranged = rows.repartitionByRange(*order, *sort).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(rows.repartitionByRange(*order, *sort).withColumn("_part", F.spark_partition_id()), "slices")
     local = Window.partitionBy("_part", *order).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.withColumn("_local", F.sum(value).over(local))
     earlier = Window.partitionBy(*order).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

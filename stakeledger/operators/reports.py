@@ -93,8 +93,10 @@ def _latest_per_producer(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy("producer").agg(F.max(col).alias(col))
 
 
-def ledger_at_round(view: DataFrame, round_: int = 0) -> DataFrame:
-    """Ledger rows of one round per producer; round 0 means each producer's latest round."""
+def ledger_at_round(view: DataFrame, round_: int = 0, height: int = 0, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
+    """Ledger rows of one round per producer, also given by any of its heights; 0 means each producer's latest round."""
+    if height and not round_:
+        round_ = (height - 1) // params.round_size + 1
     if round_:
         picked = view.filter(F.col("round") == round_)
     else:

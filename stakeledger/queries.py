@@ -464,11 +464,8 @@ def sync_status(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "ledger")
     J.build_reward_ledger(spark, J.chain_upto(c, chain_facts(c).tip_height // 2), root)
     stored = LedgerStore(spark, root).read("forged_blocks")
-    tips = (
-        stored.groupBy("producer")
-        .agg(F.max("height").alias("tip_height"))
-        .join(c.blocks.select(F.col("height").alias("tip_height"), "block_id"), "tip_height")
-    )
+    tip = F.max(F.struct("height", "block_id"))
+    tips = stored.groupBy("producer").agg(tip.alias("tip")).select("producer", F.col("tip.height").alias("tip_height"), "tip.block_id")
     return I.sync_status(tips, c.blocks, c.producers, c.params)
 
 

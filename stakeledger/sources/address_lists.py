@@ -15,9 +15,10 @@ def check_address_lists(lists: DataFrame) -> DataFrame:
     is not exactly 34 characters), ``duplicate``.  ``n_addresses`` counts the
     array's elements.  The parsed array is kept in ``addresses``.
     """
-    # Wrapping the text as a JSON value tells unparseable text from valid JSON of another shape.
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), F.col("payload"), F.lit("}")), "struct<v:string>")
-    is_json = wrapped.isNotNull() & (wrapped.v.isNotNull() | (F.trim("payload") == "null"))
+    # The parser ignores text after a value.  Inside an object and inside an array, such text breaks at least one of them.
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("payload"), F.lit("}")))
+    in_array = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    is_json = F.coalesce(in_object.isNotNull() & F.try_parse_json(in_array).isNotNull() & (F.json_array_length(in_array) == 1), F.lit(False))
     n = F.json_array_length("payload")
     arr = F.from_json("payload", "array<string>")
     bad_len = F.exists(arr, lambda x: x.isNull() | (F.length(x) != ADDRESS_LENGTH))
