@@ -29,6 +29,12 @@ def _unpack(docs: bytes, counts: bytes, steps: bytes) -> tuple[np.ndarray, np.nd
     return np.repeat(docs, counts), total - np.repeat(total[cut] - steps[cut], counts)
 
 
+def _short(hashes: np.ndarray, bits: int) -> bytes:
+    """Seven bytes of each hash after its first ``bits`` bits, which the bucket's number tells."""
+    rest = (hashes << np.uint64(bits)) >> np.uint64(8)
+    return np.ascontiguousarray(rest.view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
+
+
 def _copies(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows are the first of their hash, and which start later than that one."""
     order = np.lexsort((starts, docs, hashes))
@@ -73,12 +79,13 @@ def copied_windows(docs: DataFrame, length: int) -> DataFrame:
                 for b in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[b] : cuts[b + 1]]
                     heads, rest = own[first[own]], own[later[own] & ~first[own]]
-                    rows.append((int(b), hashes[heads].tobytes(), *_pack(ids[heads], place[heads]), *_pack(ids[rest], place[rest])))
+                    rows.append((int(b), _short(hashes[heads], bits), *_pack(ids[heads], place[heads]), *_pack(ids[rest], place[rest])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 7)] if rows else [pa.array([], t) for t in [pa.int32()] + [pa.binary()] * 7], names=sent)
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in rows])
+        hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint8) for r in rows]).reshape(-1, 7)
+        hashes = np.pad(hashes, ((0, 0), (0, 1))).view(np.uint64).ravel()
         ids, place = (np.concatenate(x) for x in zip(*(_unpack(r["docs"], r["counts"], r["steps"]) for r in rows)))
         later = _copies(hashes, ids, place)[1]
         again = [_unpack(r["docs_again"], r["counts_again"], r["steps_again"]) for r in rows]
@@ -113,7 +120,7 @@ def remove_passages(docs: DataFrame, length: int = 20) -> DataFrame:
 
     Earlier means in a document with a smaller doc_id, or further up in the same
     one.  Windows are judged on the input.  Two windows are the same if their
-    64-bit hashes are.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
+    hashes are, of which 60 bits or more are compared.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``, the words left with one space between.  Null and empty texts have
     no words and give an empty text; texts under ``length`` words are never
     changed.  Rows that repeat a doc_id count as one document, so equal rows do
