@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stakeledger.llm.words import mix, slices, split_words, word_hashes
 
+TRAINING_ROWS = 6_000  # most labelled rows to learn from
 BUCKETS = 1 << 18  # places that n-grams are hashed to
 
 
@@ -61,7 +62,7 @@ class Ftrl:
         return np.where(np.abs(z) <= self.l1, 0.0, (np.sign(z) * self.l1 - z) / ((self.beta + np.sqrt(n)) / self.rate + self.l2))
 
 
-def train_quality(labelled: DataFrame, most_rows: int = 6_000) -> tuple[np.ndarray, float]:
+def train_quality(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
     """Fit the classifier on ``text`` and ``label`` (0 or 1) of at most ``most_rows`` rows.
 
     The rows are those with the smallest hashes of their text, so the choice is
@@ -110,6 +111,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labels of two thirds of the ids."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = train_quality(docs.join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    # The labels are chosen before their texts are read, so only these few rows travel.
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_ROWS)
+    model = train_quality(docs.join(F.broadcast(chosen), "doc_id"))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
