@@ -219,7 +219,7 @@ def train_languages(labelled: DataFrame, most_rows: int = 1_500) -> LanguageMode
                     found.append((lang, " ".join(words[at : at + SPAN])))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["lang", "text"])
 
-    found = rows.join(chosen.select("lang", "at").distinct(), ["lang", "at"], "left_semi").select("lang", "text").mapInArrow(spans, "lang string, text string")
+    found = rows.join(F.broadcast(chosen.select("lang", "at").distinct()), ["lang", "at"], "left_semi").select("lang", "text").mapInArrow(spans, "lang string, text string")
     letters = found.where(F.col("text").rlike(r"\p{L}")).distinct().collect()
     return fit(sorted((r["lang"], r["text"]) for r in letters))
 
