@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeledger.llm.words import Words, slices, span_hashes, split_words, word_hashes
+from stakeledger.llm.words import Words, mix, slices, span_hashes, split_words, word_hashes
 
 BUCKET_BYTES = 16 << 20  # text whose windows meet in one bucket, about
 
@@ -29,6 +29,12 @@ def _unpack(docs: bytes, counts: bytes, steps: bytes) -> tuple[np.ndarray, np.nd
     return np.repeat(docs, counts), total - np.repeat(total[cut] - steps[cut], counts)
 
 
+def _unpack_all(rows: list[dict], *names: str) -> tuple[np.ndarray, np.ndarray]:
+    """The places in three columns of several packed rows."""
+    ids, place = zip(*(_unpack(*(row[c] for c in names)) for row in rows))
+    return np.concatenate(ids), np.concatenate(place)
+
+
 def _short(hashes: np.ndarray, bits: int) -> bytes:
     """Seven bytes of each hash after its first ``bits`` bits, which the bucket's number tells."""
     rest = (hashes << np.uint64(bits)) >> np.uint64(8)
@@ -53,10 +59,12 @@ def copied_windows(docs: DataFrame, length: int) -> DataFrame:
     Windows meet in buckets by their hash.  Each slice of a partition sends one
     row to a bucket, with the places and hashes of the windows that come first
     in the slice and only the places of their copies, so a passage that is
-    everywhere adds one entry a slice.  A larger corpus gets more buckets.
+    everywhere adds one entry a slice.  What a bucket finds goes on in one row
+    for each group of documents, where the finds of all buckets meet.  A larger
+    corpus gets more buckets and more groups.
 
-    Returns ``doc_id`` and ``starts``: 32-bit word numbers in a binary, one or
-    more rows a document.
+    Returns one row for each document with such windows: ``doc_id`` and
+    ``starts``, rising 32-bit word numbers in a binary.
     """
     size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     bits = max(4, (size // BUCKET_BYTES).bit_length())
@@ -86,18 +94,29 @@ def copied_windows(docs: DataFrame, length: int) -> DataFrame:
         rows = table.to_pylist()
         hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint8) for r in rows]).reshape(-1, 7)
         hashes = np.pad(hashes, ((0, 0), (0, 1))).view(np.uint64).ravel()
-        ids, place = (np.concatenate(x) for x in zip(*(_unpack(r["docs"], r["counts"], r["steps"]) for r in rows)))
+        ids, place = _unpack_all(rows, "docs", "counts", "steps")
         later = _copies(hashes, ids, place)[1]
-        again = [_unpack(r["docs_again"], r["counts_again"], r["steps_again"]) for r in rows]
-        ids, place = np.concatenate([ids[later], *(a for a, _ in again)]), np.concatenate([place[later], *(b for _, b in again)]).astype(np.int32)
-        order = np.argsort(ids, kind="stable")
+        ids_again, place_again = _unpack_all(rows, "docs_again", "counts_again", "steps_again")
+        ids, place = np.concatenate([ids[later], ids_again]), np.concatenate([place[later], place_again])
+        group = (mix(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
+        order = np.lexsort((place, ids, group))
         ids, place = ids[order], place[order]
-        cut = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[: len(ids)])
-        return pa.table({"doc_id": pa.array(ids[cut]), "starts": pa.array([p.tobytes() for p in np.split(place, cut[1:])] if len(cut) else [], pa.binary())})
+        cuts = np.searchsorted(group[order], np.arange((1 << bits) + 1))
+        full = np.flatnonzero(np.diff(cuts))
+        packed = [_pack(ids[cuts[g] : cuts[g + 1]], place[cuts[g] : cuts[g + 1]]) for g in full]
+        return pa.table([pa.array(full, pa.int32()), *(pa.array([row[i] for row in packed], pa.binary()) for i in range(3))], names=["group", "docs", "counts", "steps"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, place = _unpack_all(table.to_pylist(), "docs", "counts", "steps")
+        order = np.lexsort((place, ids))
+        ids, place = ids[order], place[order].astype(np.int32)
+        cut = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        return pa.table({"doc_id": pa.array(ids[cut]), "starts": pa.array([p.tobytes() for p in np.split(place, cut[1:])], pa.binary())})
 
     sent = ["bucket", "hashes", "docs", "counts", "steps", "docs_again", "counts_again", "steps_again"]
     windows = docs.select("doc_id", "text").mapInArrow(send, "bucket int, " + ", ".join(f"{c} binary" for c in sent[1:]))
-    return windows.groupBy("bucket").applyInArrow(compare, "doc_id long, starts binary")
+    found = windows.groupBy("bucket").applyInArrow(compare, "group int, docs binary, counts binary, steps binary")
+    return found.groupBy("group").applyInArrow(gather, "doc_id long, starts binary")
 
 
 def _join_words(words: Words, kept: np.ndarray) -> pa.Array:
@@ -128,7 +147,7 @@ def remove_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     # The smallest long stands for a null id while documents are compared.
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
-    found = copied_windows(docs, length).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    found = copied_windows(docs, length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +156,7 @@ def remove_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                 change = np.zeros(len(words.start) + length + 1, np.int64)
                 for first, end, starts in zip(words.first, words.first[1:], part.column("starts").to_pylist()):
                     if starts:
-                        at = np.unique(np.frombuffer(b"".join(starts), np.int32)) + first
+                        at = np.unique(np.frombuffer(starts, np.int32)) + first
                         at = at[at + length <= end]
                         change[at] += 1
                         change[at + length] -= 1
