@@ -199,13 +199,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # A shingle that no other set holds cannot be common to a pair, which bounds a pair's similarity.
     held = full.join(apart.select("set_name").distinct(), "set_name").select(F.xxhash64("set_name").alias("id"), F.explode("shingles").alias("shingle"))
     alone = held.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sides = apart.withColumn("id", F.xxhash64("set_name")).join(alone, "id", "left")
-    sides = materialize(sides.select("band", "set_name", "component", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")), "sides")
-    other = sides.select("band", *(F.col(c).alias(f"{c}_2") for c in ("set_name", "component", "n_shingles", "shared")))
+    # Sets that meet in several bands are paired only in the first of them.
+    own = apart.groupBy("set_name").agg(F.collect_list("band").alias("bands"))
+    sides = apart.withColumn("id", F.xxhash64("set_name")).join(alone, "id", "left").join(own, "set_name")
+    shared = (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")
+    sides = materialize(sides.select("band", "set_name", "component", "n_shingles", shared, "bands"), "sides")
+    other = sides.select("band", *(F.col(c).alias(f"{c}_2") for c in ("set_name", "component", "n_shingles", "shared", "bands")))
+    first_band = F.array_min(F.array_intersect("bands", "bands_2")) == F.col("band")
     most = F.least("shared", "shared_2")
     alike = 100 * most >= percent * (F.col("n_shingles") + F.col("n_shingles_2") - most)
-    rest = sides.join(other, "band").where((F.col("component") != F.col("component_2")) & (F.col("set_name") < F.col("set_name_2")) & alike)
-    groups = _merge(groups, _verified(rest.select(F.col("set_name").alias("a"), F.col("set_name_2").alias("b")).distinct(), sets, full, percent))
+    rest = sides.join(other, "band").where((F.col("component") != F.col("component_2")) & (F.col("set_name") < F.col("set_name_2")) & alike & first_band)
+    groups = _merge(groups, _verified(rest.select(F.col("set_name").alias("a"), F.col("set_name_2").alias("b")), sets, full, percent))
 
     named = sets.join(groups, "set_name", "left").select("set_name", "doc_id", F.coalesce("component", "set_name").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
