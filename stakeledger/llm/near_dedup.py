@@ -20,6 +20,7 @@ REGISTERS, BAND = 120, 5  # registers in a sketch, and in each of its bands
 RANDOM_HEADS = 1  # turns of comparing a band's sets with one random set of it
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _TEXT_BITS = np.uint64(12)  # texts of one slice are numbered above the hashes
+PARITY_WORDS = 32  # 64-bit words of a set's parity bits
 
 
 def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +62,19 @@ def registers(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
 
+def parity_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set and each of 2,048 classes of shingles, whether the set holds an odd number of the class; one row of 64-bit words a set.
+
+    Two sets differ in at least as many shingles as in bits.
+    """
+    bits = PARITY_WORDS * 64
+    odd = np.zeros((len(first) - 1, bits), np.uint8)
+    place = np.repeat(np.arange(len(first) - 1), np.diff(first)) * bits + (hashes >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)
+    place, count = np.unique(place, return_counts=True)
+    odd.ravel()[place] = count & 1
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
 def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """The Jaccard similarity that makes each pair's registers most likely, given the sizes of both sets.
 
@@ -115,19 +129,24 @@ def _plausible(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, sets: DataFrame, names: DataFrame, size: int) -> DataFrame:
-    """All shingles of the sets named, from one document of each."""
+    """All shingles of the sets named and their parity bits, from one document of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = shingles(part.column("text"), size)
+                parity = parity_bits(hashes, first)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_names(hashes, first), pa.binary()), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))],
-                    names=["set_name", "shingles"],
+                    [
+                        pa.array(set_names(hashes, first), pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(parity) + 1) * PARITY_WORDS, pa.int32()), pa.array(parity.ravel())),
+                    ],
+                    names=["set_name", "shingles", "parity"],
                 )
 
     wanted = names.join(sets, "set_name").select("doc_id").distinct()
-    full = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "set_name binary, shingles array<long>")
+    full = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInArrow(run, "set_name binary, shingles array<long>, parity array<long>")
     return materialize(full.join(names, "set_name", "left_semi").dropDuplicates(["set_name"]), "shingle-sets")
 
 
@@ -163,7 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     of its band, then with a few random ones it is not yet connected to, which
     joins a group of copies without pairing its members.  In the end all pairs
     of a band that are still apart are compared, so no link between groups is
-    missed.  A pair is compared by its whole sets if its sketches make a
+    missed; parity bits rule out most of these pairs for certain.  A pair is compared by its whole sets if its sketches make a
     similarity near the limit likely.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
@@ -196,18 +215,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         groups = _merge(groups, _verified(tried.select(*pair).distinct(), sets, full, percent))
 
     apart = _apart(members, groups)
-    # A shingle that no other set holds cannot be common to a pair, which bounds a pair's similarity.
-    held = full.join(apart.select("set_name").distinct(), "set_name").select(F.xxhash64("set_name").alias("id"), F.explode("shingles").alias("shingle"))
-    alone = held.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1").groupBy("id").agg(F.count("*").alias("alone"))
     # Sets that meet in several bands are paired only in the first of them.
     own = apart.groupBy("set_name").agg(F.collect_list("band").alias("bands"))
-    sides = apart.withColumn("id", F.xxhash64("set_name")).join(alone, "id", "left").join(own, "set_name")
-    shared = (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")
-    sides = materialize(sides.select("band", "set_name", "component", "n_shingles", shared, "bands"), "sides")
-    other = sides.select("band", *(F.col(c).alias(f"{c}_2") for c in ("set_name", "component", "n_shingles", "shared", "bands")))
+    sides = materialize(apart.join(own, "set_name").join(full.select("set_name", "parity"), "set_name"), "sides")
+    other = sides.select("band", *(F.col(c).alias(f"{c}_2") for c in ("set_name", "component", "n_shingles", "parity", "bands")))
     first_band = F.array_min(F.array_intersect("bands", "bands_2")) == F.col("band")
-    most = F.least("shared", "shared_2")
-    alike = 100 * most >= percent * (F.col("n_shingles") + F.col("n_shingles_2") - most)
+    # The parity bits prove most pairs of a large group to be too different before they become rows.
+    differ = F.aggregate(F.zip_with("parity", "parity_2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("n_shingles") + F.col("n_shingles_2")
+    alike = (100 + percent) * F.greatest(differ, F.abs(F.col("n_shingles") - F.col("n_shingles_2"))) <= (100 - percent) * both
     rest = sides.join(other, "band").where((F.col("component") != F.col("component_2")) & (F.col("set_name") < F.col("set_name_2")) & alike & first_band)
     groups = _merge(groups, _verified(rest.select(F.col("set_name").alias("a"), F.col("set_name_2").alias("b")), sets, full, percent))
 

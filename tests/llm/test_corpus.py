@@ -13,7 +13,7 @@ from stakeledger.llm.embedding_dedup import embedding_links
 from stakeledger.llm.language import expected_shares, identify_languages, train_languages
 from stakeledger.llm.lines import delete_repeated_lines
 from stakeledger.llm.mixing import mix_sources, training_order
-from stakeledger.llm.near_dedup import near_duplicates
+from stakeledger.llm.near_dedup import near_duplicates, parity_bits
 from stakeledger.llm.nearest import top_products
 from stakeledger.llm.packing import best_limits, pack_by_length
 from stakeledger.llm.passages import remove_passages
@@ -74,6 +74,38 @@ def test_near_duplicates_equal_a_full_comparison(docs, size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    pick = np.random.default_rng(5)
+    common = pick.integers(0, 2**64, 3000, np.uint64)
+    sets = [np.unique(np.concatenate([common[: pick.integers(0, 3000)], pick.integers(0, 2**64, pick.integers(0, 900), np.uint64)])) for _ in range(30)]
+    bits = parity_bits(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            differ = sum(int(v).bit_count() for v in (x ^ y).view(np.uint64))
+            assert differ <= len(np.setxor1d(a, b)) and differ % 2 == len(np.setxor1d(a, b)) % 2
+
+
+def test_groups_of_far_copies_keep_every_link(spark):
+    """Made-up copies of one text with a fifth of the words changed, some of them in pairs that differ little."""
+    pick = random.Random(11)
+    base = [f"b{i}" for i in range(150)]
+    texts = []
+    for i in range(120):
+        words = [w if pick.random() > 0.1 else f"x{pick.randrange(10**6)}" for w in base]
+        texts.append(" ".join(words))
+        if i % 10 == 0:
+            texts.append(" ".join(words[:-5]))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for _ in range(4):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    group[i] = min(group[i], group[j])
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_runs_of_lines_found_earlier_are_deleted(spark):
     rows = [(1, "a\nb\nc\nd", "x"), (2, "q\nb\nc\nd\nz", "x"), (3, "b\nc", "x"), (4, None, "x"), (5, "", "x"), (6, "k\nk\nk\nk\nk", "x")]
     left = delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, lines_deleted string"))
