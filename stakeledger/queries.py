@@ -19,8 +19,10 @@ from stakeledger.jobs import ledger_job as J
 from stakeledger.ledger import Ledger
 from stakeledger.operators import allocation as A
 from stakeledger.operators import balances as B
+from stakeledger.operators import antibot as AB
 from stakeledger.operators import economics as E
 from stakeledger.operators import insights as I
+from stakeledger.operators import payouts as PO
 from stakeledger.operators import reports as R
 from stakeledger.operators import roll as RL
 from stakeledger.operators import settlement as S
@@ -31,7 +33,7 @@ from stakeledger.sources import address_lists as AL
 from stakeledger.sources import export as X
 from stakeledger.sources import transactions as T
 from stakeledger.sources.ledger_store import LedgerStore
-from stakeledger.sources.tables import Chain, load_chain
+from stakeledger.sources.tables import Chain, load_chain, read_table
 from stakeledger.streaming import events as EV
 from stakeledger.streaming.ledger_stream import LedgerStream
 from stakeledger.streaming.pay_runs import PayRunStream, settlement_states, watch_settlements
@@ -121,6 +123,8 @@ CHECK_SQL_FILES = {
     "onchain_payouts_received": "operators/onchain_payouts_received.sql",
     "canonical_chain_from_events": "streaming/canonical_chain_from_events.sql",
     "export_reports": "sources/export_reports.sql",
+    "payout_latency": "operators/payout_latency.sql",
+    "double_payment_audit": "operators/double_payments.sql",
     "voter_churn_by_round": "operators/voter_churn_by_round.sql",
     "plan_changes": "plans/plan_changes.sql",
     "bot_scan": "operators/bot_scan.sql",
@@ -633,6 +637,37 @@ def top_voters_by_weight(spark: SparkSession, folder: str) -> DataFrame:
     return I.top_voters_by_weight(L.ledger_weights, tips, TOP_VOTERS)
 
 
+def producer_vote_share_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    L = _ledger(spark, folder)
+    return I.vote_share_by_round(L.forged_blocks, L.tip_height(), L.params)
+
+
+def voter_yield_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    L = _ledger(spark, folder)
+    return I.voter_yield_by_month(L.forged_blocks, L.adjusted, L.params)
+
+
+def recycled_stake(spark: SparkSession, folder: str) -> DataFrame:
+    L = _ledger(spark, folder)
+    return I.recycled_stake(L.legs, L.roll, L.chain.blocks, L.chain.producers, L.params)
+
+
+def payout_latency(spark: SparkSession, folder: str) -> DataFrame:
+    c = load_chain(spark, folder)
+    return PO.payout_latency(read_table(spark, folder, "payout_items"), c.txs, c.blocks, chain_facts(c).last_unix, c.params)
+
+
+def double_payment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.double_payments(read_table(spark, folder, "payout_items"), read_table(spark, folder, "chain_txs"))
+
+
+def ledger_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The split of every ledger block, with rows frozen by the payouts as the payer booked them."""
+    L = _ledger(spark, folder)
+    marks = S.mark_submitted(L.allocate, read_table(spark, folder, "payout_items"), L.plan_lists)
+    rows = AB.apply_adjustments(L.allocate, L.redistribute, marks)
+    return I.ledger_conservation(L.ledger_blocks, rows, L.redistribute, marks, L.chain.producers)
+
 
 # -- streaming over the node's event feed ------------------------------------------------------
 

@@ -50,6 +50,10 @@ SCHEMAS: dict[str, str] = {
         "transaction_id string, producer string, address string, payee_type int, "
         "period string, amount bigint, submitted_at timestamp"
     ),
+    "payout_items": (
+        "transaction_id string, producer string, address string, payee_type int, "
+        "period string, amount bigint, submitted_at timestamp"
+    ),
     "address_lists": "list_name string, payload string",
 }
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "chain_blocks", "chain_txs", "wallets", "producers", "plans", "missed_slots",
-    "node_events", "payout_submissions", "address_lists",
+    "node_events", "payout_submissions", "payout_items", "address_lists",
 )
 
 
