@@ -1,25 +1 @@
 """Column expressions shared by the ledger operators."""
-
-from stakeledger.functions.chain_time import (
-    first_height_of_round,
-    round_of,
-    unix_time,
-    utc_day,
-    utc_hour,
-    utc_text,
-)
-from stakeledger.functions.money import bps, coins, int_div, mul_div, portion
-
-__all__ = [
-    "bps",
-    "coins",
-    "first_height_of_round",
-    "int_div",
-    "mul_div",
-    "portion",
-    "round_of",
-    "unix_time",
-    "utc_day",
-    "utc_hour",
-    "utc_text",
-]

@@ -22,7 +22,7 @@ from stakeledger.operators import settlement as S
 from stakeledger.plans import sharing as P
 from stakeledger.session import materialize
 from stakeledger.sources import transactions as T
-from stakeledger.sources.tables import Chain, settings_table
+from stakeledger.sources.tables import Chain
 
 
 class Ledger:
@@ -78,11 +78,11 @@ class Ledger:
 
     @cached_property
     def plan_lists(self) -> DataFrame:
-        return settings_table(P.plan_lists(self.normalized_plans))
+        return P.plan_lists(self.normalized_plans)
 
     @cached_property
     def starts(self) -> DataFrame:
-        return settings_table(P.first_allocating_plan(self.normalized_plans))
+        return P.first_allocating_plan(self.normalized_plans)
 
     @cached_property
     def block_plans(self) -> DataFrame:
@@ -229,7 +229,7 @@ class Ledger:
         items = self.bill_items(now)
         if paying_only:
             paying = self.present_plan(now).filter(F.col("payperiod") != 0).select("producer")
-            items = items.join(settings_table(paying), "producer", "left_semi")
+            items = items.join(paying, "producer", "left_semi")
         p = self.chain.producers
         rows = Y.order_items(items, Y.orders_by_period(items, p), Y.orders_merged(items, p))
         return Y.chunk_orders(rows, limit or self.params.batch_limit)

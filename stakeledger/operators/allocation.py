@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger.functions.money import mul_div, portion
-from stakeledger.sources.tables import settings_table
 
 RESERVE, VOTER, DONEE = 0, 1, 2
 
@@ -58,7 +57,7 @@ def ledger_blocks(economics: DataFrame, starts: DataFrame, block_plans: DataFram
     allocating plan step.  ``pool`` is the voters' part of the net reward.
     """
     return (
-        economics.join(settings_table(starts.select("producer", "start_height")), "producer")
+        economics.join(starts.select("producer", "start_height"), "producer")
         .filter(F.col("height") >= F.col("start_height"))
         .join(block_plans.drop("producer"), "height")
         .withColumn("pool", F.coalesce(portion("net", "share"), F.lit(0).cast("bigint")))
@@ -95,7 +94,7 @@ def _list_allocations(blocks: DataFrame, list_col: str, payee_type: int, produce
     )
     allotment = F.coalesce(portion("net", F.col("payee.share")), F.lit(0).cast("bigint"))
     if producers is not None:
-        fee_takers = settings_table(
+        fee_takers = (
             producers.filter(F.col("reserve_gets_fees") & ~F.coalesce("share_earned_fees", F.lit(False))).select(
                 "producer", F.lit(True).alias("gets_fees")
             )

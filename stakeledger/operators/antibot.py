@@ -24,7 +24,6 @@ from stakeledger.functions.chain_time import round_of
 from stakeledger.functions.money import mul_div, portion
 from stakeledger.operators.allocation import VOTER, valid_vote
 from stakeledger.sources.transactions import LEGS_SCHEMA, is_type
-from stakeledger.sources.tables import settings_table
 
 
 def outgoing_events(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
@@ -67,8 +66,8 @@ def antibot_attribution(
     Only producers with anti-bot on (the default) take part; whitelisted
     addresses and the producer's own address are exempt.
     """
-    guarded = settings_table(producers.filter(F.coalesce("antibot", F.lit(True))).select("producer"))
-    exempt = settings_table(
+    guarded = producers.filter(F.coalesce("antibot", F.lit(True))).select("producer")
+    exempt = (
         producers.select("producer", F.explode(F.array_union(F.coalesce("whitelist", F.array().cast("array<string>")), F.array("address"))).alias("address"))
         .distinct()
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.functions.money import portion
 from stakeledger.sources.transactions import LEGS_SCHEMA, is_type
-from stakeledger.sources.tables import settings_table
 
 
 def _in_range(col: str, start: int | None, end: int | None):
@@ -33,7 +32,7 @@ def producer_income(
     Blocks are matched to producers by the generator's public key.
     """
     gen = blocks.select("height", "generator_public_key")
-    keyed = settings_table(producers.select("producer", "address", F.col("public_key").alias("generator_public_key")))
+    keyed = producers.select("producer", "address", F.col("public_key").alias("generator_public_key"))
     return (
         economics.drop("producer")
         .filter(_in_range("height", start, end))
@@ -231,7 +230,7 @@ def balance_deltas(
     open and refunded locks move nothing.  Summing per (address, height) first
     bounds the rows of even the busiest wallet by the number of blocks.
     """
-    keyed = settings_table(producers.select("address", F.col("public_key").alias("generator_public_key")))
+    keyed = producers.select("address", F.col("public_key").alias("generator_public_key"))
     income = (
         economics.join(blocks.select("height", "generator_public_key"), "height")
         .join(keyed, "generator_public_key")
@@ -255,12 +254,14 @@ def balances_at(deltas: DataFrame, probes: DataFrame, params: ChainParams = DEFA
     task.  The sum is taken in two levels instead: heights are cut into buckets,
     bucket totals are summed per address (a short series), and the running sum
     inside one (address, bucket) adds the totals of all earlier buckets.
+
+    Probes keep their other columns, so they need not be joined to the result.
     """
     width = params.height_bucket
     bucket = F.call_function("div", F.col("height"), F.lit(width))
     points = (
         deltas.select("address", "height", "delta", F.lit(False).alias("probe"))
-        .unionByName(probes.select("address", "height").distinct().select("address", "height", F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("probe")))
+        .unionByName(probes.withColumns({"delta": F.lit(0).cast("bigint"), "probe": F.lit(True)}), allowMissingColumns=True)
         .withColumn("bucket", bucket)
     )
     # Buckets that hold only probes get a total of 0, and so the balance carried into them.
@@ -283,7 +284,7 @@ def balances_at(deltas: DataFrame, probes: DataFrame, params: ChainParams = DEFA
         points.withColumn("running", F.sum("delta").over(inside))
         .filter("probe")
         .join(earlier, ["address", "bucket"])
-        .select("address", "height", (F.col("running") + F.col("offset")).cast("bigint").alias("balance"))
+        .select(*probes.columns, (F.col("running") + F.col("offset")).cast("bigint").alias("balance"))
     )
 
 
@@ -293,8 +294,7 @@ def balances_asof(roll: DataFrame, deltas: DataFrame, params: ChainParams = DEFA
     ``vote = balance * round(percent * 100) div 10000``, exact and truncating;
     balances are not floored.
     """
-    bal = balances_at(deltas, roll.select("address", "height"), params)
-    return roll.join(bal, ["address", "height"], "left").select(
+    return balances_at(deltas, roll, params).select(
         "height",
         "address",
         "producer",

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.operators.periods import label_text, period_cutoff, period_label
 from stakeledger.operators.settlement import KEY
-from stakeledger.sources.tables import settings_table
 from stakeledger.session import materialize
 
 PERIOD = ["y", "m", "d", "q"]
 
 
 def _merging(producers: DataFrame) -> DataFrame:
-    return settings_table(
+    return (
         producers.select("producer", F.coalesce("merge_addresses", F.lit(False)).alias("merge"))
     )
 
@@ -33,7 +32,7 @@ def pay_period_labels(blocks: DataFrame, present: DataFrame, now: int, guarded:
     With ``guarded`` a period counts as closed only once it has been over for
     the plan's guard time (minutes), so late revisions can still land first.
     """
-    plan = settings_table(present.select("producer", "payperiod", "payoffset", "guardtime"))
+    plan = present.select("producer", "payperiod", "payoffset", "guardtime")
     at = F.lit(now).cast("bigint")
     if guarded:
         at = at - F.coalesce(F.col("guardtime"), F.lit(0)).cast("bigint") * 60
@@ -52,7 +51,7 @@ def due_bill(adjusted: DataFrame, labels: DataFrame, marks: DataFrame, producers
 
     With ``exclude_self`` (the default) the producer's own address is left out.
     """
-    own = settings_table(
+    own = (
         producers.filter(F.coalesce("exclude_self", F.lit(True))).select("producer", F.col("address").alias("own_address"))
     )
     return (
@@ -163,7 +162,7 @@ def utf16_units(text) -> F.Column:
 def payment_memo(chunks: DataFrame, producers: DataFrame, present: DataFrame) -> DataFrame:
     """Memo of every batch: the producer's memo or ``<producer> rewards``, stamped with the period."""
     batches = chunks.groupBy("producer", "order_no", "chunk").agg(*[F.first(c).alias(c) for c in PERIOD])
-    settings = settings_table(
+    settings = (
         producers.select(
             "producer",
             "reward_memo",
@@ -171,7 +170,7 @@ def payment_memo(chunks: DataFrame, producers: DataFrame, present: DataFrame) ->
             F.coalesce("merge_addresses", F.lit(False)).alias("merge"),
         )
     )
-    plan = settings_table(present.select("producer", "payperiod"))
+    plan = present.select("producer", "payperiod")
     base = F.when(F.col("reward_memo").isNull() | (F.col("reward_memo") == ""), F.concat(F.col("producer"), F.lit(" rewards"))).otherwise(
         F.col("reward_memo")
     )
@@ -193,7 +192,7 @@ def batch_fee(chunks: DataFrame, memos: DataFrame, producers: DataFrame, addon:
     ``fee = (addon + ceil(size / 2)) * rate`` with a rate of at most 0 read as 1,
     and 0 when dynamic fees are off.
     """
-    second = settings_table(producers.select("producer", F.coalesce("has_second_signature", F.lit(False)).alias("second")))
+    second = producers.select("producer", F.coalesce("has_second_signature", F.lit(False)).alias("second"))
     counts = chunks.groupBy("producer", "order_no", "chunk").agg(F.count("*").cast("int").alias("recipients"))
     size = F.lit(125) + F.when(F.col("second"), F.lit(64)).otherwise(F.lit(0)) + F.col("memo_units") + F.col("recipients") * 29
     r = rate if rate > 0 else 1
@@ -212,7 +211,7 @@ def deduct_fee(chunks: DataFrame, fees: DataFrame, producers: DataFrame) -> Data
     Only producers with ``reserve_pays_fees`` (the default) that do not merge
     let a reserve pay.  A reserve item left at 0 is dropped.
     """
-    rule = settings_table(
+    rule = (
         producers.select(
             "producer",
             (F.coalesce("reserve_pays_fees", F.lit(True)) & ~F.coalesce("merge_addresses", F.lit(False))).alias("reserve_pays"),
@@ -254,7 +253,7 @@ def check_funds(items: DataFrame, fees: DataFrame, wallets: DataFrame, producers
     whose wallet covers everything never reaches it.
     """
     paid = items.groupBy("producer", "order_no", "chunk").agg(F.sum("amount").alias("paid"))
-    start = settings_table(
+    start = (
         producers.select("producer", "address").join(wallets.select("address", "balance"), "address", "left").select(
             "producer", F.coalesce("balance", F.lit(0).cast("bigint")).alias("start_balance")
         )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.functions.chain_time import round_of, unix_time
-from stakeledger.sources.tables import settings_table
 
 
 def block_economics(blocks: DataFrame, producers: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
@@ -17,7 +16,7 @@ def block_economics(blocks: DataFrame, producers: DataFrame, params: ChainParams
     counts as 0.  ``net = reward - funds``, plus the earned fees for producers
     that share them.
     """
-    sharing = settings_table(
+    sharing = (
         producers.filter(F.col("share_earned_fees")).select("producer", F.lit(True).alias("shares_fees"))
     )
     funds = F.aggregate(F.coalesce(F.map_values("donations"), F.array().cast("array<bigint>")), F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(x, F.lit(0)))

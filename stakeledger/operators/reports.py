@@ -16,7 +16,6 @@ from stakeledger.functions.chain_time import round_of, unix_time, utc_text
 from stakeledger.functions.money import bps, coins, round_half_up_div
 from stakeledger.operators.allocation import DONEE, RESERVE, VOTER
 from stakeledger.operators.settlement import KEY
-from stakeledger.sources.tables import settings_table
 
 
 def blocks_view(forged: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
@@ -153,7 +152,7 @@ def ledger_tip(forged: DataFrame, producers: DataFrame) -> DataFrame:
         F.max_by(F.struct("height", "round", "timestamp", "valid_votes"), "height").alias("t")
     )
     return (
-        settings_table(producers.select("producer"))
+        producers.select("producer")
         .join(tips, "producer", "left")
         .select(
             "producer",
@@ -203,7 +202,7 @@ def pending_summary(forged: DataFrame, rows: DataFrame, paid: DataFrame, starts:
     With no payment yet the boundary is the start of the producer's ledger, and
     that first block itself is excluded.
     """
-    boundary = settings_table(
+    boundary = (
         starts.select("producer", "start_height")
         .join(paid.select("producer", F.col("height").alias("paid_height")), "producer", "full")
         .select("producer", F.coalesce("paid_height", "start_height").alias("boundary"))

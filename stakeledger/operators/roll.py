@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.functions.money import portion
-from stakeledger.sources.tables import settings_table
 
 
 def tracked_blocks(blocks: DataFrame, producers: DataFrame) -> DataFrame:
     """Blocks forged by producers listed in the settings."""
-    return blocks.join(settings_table(producers.select("producer")), "producer", "left_semi")
+    return blocks.join(producers.select("producer"), "producer", "left_semi")
 
 
 def voter_roll(
@@ -39,7 +38,7 @@ def voter_roll(
     """
     width = params.height_bucket
     tb = tracked_blocks(blocks, producers).select("height", "producer")
-    span = settings_table(
+    span = (
         tb.groupBy("producer").agg(F.min("height").alias("first_block"), F.max("height").alias("last_block"))
     )
     intervals = (
@@ -82,7 +81,7 @@ def snapshot_roll(wallets: DataFrame, producers: DataFrame) -> DataFrame:
     A wallet votes for a producer when its votes map has the producer's username
     or public key as a key with a percent above 0.
     """
-    keys = settings_table(
+    keys = (
         producers.select("producer", F.explode(F.array("producer", "public_key")).alias("key")).distinct()
     )
     votes = wallets.select("address", "balance", F.explode("votes").alias("key", "percent")).filter(

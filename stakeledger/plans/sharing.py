@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stakeledger.config import DEFAULT_PARAMS, ChainParams
 from stakeledger.functions.chain_time import unix_time
-from stakeledger.sources.tables import SHARE_LIST, settings_table
+from stakeledger.sources.tables import SHARE_LIST
 
 # Pay periods (hours) a plan may use; anything else falls back to 24.
 VALID_PAY_PERIODS = [0, 1, 2, 3, 4, 6, 8, 12, 24]
@@ -51,7 +51,7 @@ def normalize_plans(plans: DataFrame, producers: DataFrame, params: ChainParams
     step lacks a share or a non-empty reserve list; such producers are left out
     of the ledger.
     """
-    tracked = plans.join(settings_table(producers.select("producer")), "producer", "left_semi")
+    tracked = plans.join(producers.select("producer"), "producer", "left_semi")
     first = F.col("plan_idx") == F.min("plan_idx").over(Window.partitionBy("producer"))
     t = parse_plan_time(F.col("timestamp"))
     t = F.when(t != 0, t)
@@ -149,7 +149,7 @@ def effective_plan_per_block(blocks: DataFrame, lists: DataFrame, params: ChainP
     its effective time at most the block's unix time.
     """
     b = blocks.select("height", "producer", unix_time("timestamp", params).alias("unix_time"))
-    joined = b.join(settings_table(lists), "producer")
+    joined = b.join(lists, "producer")
     active = F.filter("steps", lambda s: (s.eff_height <= F.col("height")) & (s.eff_time <= F.col("unix_time")))
     return joined.select("height", "producer", *_merge(active))
 
@@ -157,7 +157,7 @@ def effective_plan_per_block(blocks: DataFrame, lists: DataFrame, params: ChainP
 def plan_at_time(rows: DataFrame, lists: DataFrame, time_col: str) -> DataFrame:
     """Attach to each row its producer's plan in force at the row's own unix time (heights ignored)."""
     active = F.filter("steps", lambda s: s.eff_time <= F.col(time_col))
-    return rows.join(settings_table(lists), "producer").select(rows.columns + _merge(active))
+    return rows.join(lists, "producer").select(rows.columns + _merge(active))
 
 
 def present_plan(lists: DataFrame, now: int) -> DataFrame:

@@ -45,8 +45,8 @@ def build_session(master: str = "local[8]", app: str = "stake-ledger", shuffle_p
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written intermediate tables.
 
-    Uses the session's checkpoint directory.  Only when none is configured is
-    one set, under the session's warehouse folder.
+    Uses the session's checkpoint directory.  Only a local session may leave it
+    unset; it then gets one under its warehouse folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf = os.path.join(warehouse.removeprefix("file:"), "stake-ledger-checkpoints")
     sc.setCheckpointDir(conf)

@@ -57,21 +57,6 @@ SCHEMAS: dict[str, str] = {
     "address_lists": "list_name string, payload string",
 }
 
-# Settings tables hold one row per tracked producer or plan step, and tables
-# derived from them stay that small.  They are broadcast to every task, so
-# their size is checked when they are loaded; above the bound the hint is
-# switched off and Spark plans ordinary (adaptive) joins instead.
-SETTINGS_BROADCAST_ROWS = 100_000
-SETTINGS_BROADCAST_CONF = "stakeledger.settings.broadcast"
-
-
-def settings_table(df: DataFrame) -> DataFrame:
-    """Hint a settings-sized table for broadcast, unless its size check failed."""
-    if df.sparkSession.conf.get(SETTINGS_BROADCAST_CONF, "true") == "true":
-        return F.broadcast(df)
-    return df
-
-
 @dataclass
 class Chain:
     """The input tables of one ledger run."""
@@ -97,12 +82,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_chain(spark: SparkSession, folder: str, params: ChainParams = DEFAULT_PARAMS) -> Chain:
     """Load all ledger input tables from a folder of Parquet tables.
 
-    ``plans`` may repeat a row; copies are dropped.  The settings tables are
-    counted once (they are tiny) to prove they may be broadcast.
+    ``plans`` may repeat a row; copies are dropped.
     """
     producers = read_table(spark, folder, "producers")
     plans = read_table(spark, folder, "plans").dropDuplicates()
-    check_settings_size(producers, plans)
     return Chain(
         spark=spark,
         blocks=read_table(spark, folder, "chain_blocks"),
@@ -116,10 +99,3 @@ def load_chain(spark: SparkSession, folder: str, params: ChainParams = DEFAULT_P
         address_lists=read_table(spark, folder, "address_lists"),
         params=params,
     )
-
-
-def check_settings_size(producers: DataFrame, plans: DataFrame) -> None:
-    """Count the settings tables and allow broadcasting them only when they are within the bound."""
-    rows = producers.select("producer").unionByName(plans.select("producer")).count()
-    small = rows <= SETTINGS_BROADCAST_ROWS
-    producers.sparkSession.conf.set(SETTINGS_BROADCAST_CONF, "true" if small else "false")
