@@ -30,7 +30,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that stand earlier; documents left without text go."""
+    """Delete runs of lines that stand earlier, from three lines or 20 words on; documents left without text go."""
     left = delete_repeated_lines(docs).where("lines_deleted = 0 or trim(text) != ''")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

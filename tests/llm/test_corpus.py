@@ -114,6 +114,28 @@ def test_runs_of_lines_found_earlier_are_deleted(spark):
     }
 
 
+def test_long_passages_on_few_lines_are_deleted(spark):
+    """Made-up texts of short and long lines against a search for every repeated run."""
+    pick = random.Random(8)
+    lines = [" ".join(f"w{i}x{k}" for k in range(pick.choice([1, 3, 11, 12, 25]))) for i in range(25)] + [""]
+    texts = ["\n".join(pick.choices(lines, k=pick.randrange(1, 6))) for _ in range(150)]
+    seen, whole, want = set(), set(), {}
+    for doc, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        for end in range(1, len(own) + 1):
+            for start in range(end):
+                run = tuple(own[start:end])
+                if (end - start >= 3 or len(_words(" ".join(run))) >= 20) and (run in seen):
+                    gone |= {*range(start, end)}
+                seen.add(run)
+        if text in whole and _words(text):
+            gone = {*range(len(own))}
+        whole.add(text)
+        want[doc] = ("\n".join(x for i, x in enumerate(own) if i not in gone), len(gone))
+    left = delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.lines_deleted) for r in left.collect()} == want
+
+
 def test_mix_meets_its_targets_and_keeps_other_columns(docs):
     mixed = mix_sources(docs).collect()
     total, target = {}, {}
