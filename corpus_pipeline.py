@@ -42,13 +42,21 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents, some of them twice, to meet the sources' weights, in the order of training."""
-    return training_order(mix_sources(docs))
+    """Take documents, some of them twice, to meet the sources' weights, in the order of training.
+
+    The column ``training_time`` says when, from 0 to 1, each copy is due.
+    """
+    return training_order(mix_sources(docs), "training_time")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put every document into a padded batch; returns its text with the batch and slot."""
-    return pack_by_length(docs).select("row.doc_id", "row.text", "length", "padded_length", "batch", "slot")
+    """Put every document into a padded batch; returns its text with the batch and slot.
+
+    Batches of one length are numbered by training time; those of different
+    lengths can be brought into one order by their ``training_time``.
+    """
+    placed = pack_by_length(docs, time=F.col("training_time"))
+    return placed.select("row.doc_id", "row.text", "row.training_time", "length", "padded_length", "batch", "slot")
 
 
 STAGES = [

@@ -43,7 +43,7 @@ def best_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[i
     return limits[::-1]
 
 
-def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int = 16, budget: int = 65_536) -> DataFrame:
+def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int = 16, budget: int = 65_536, time: Column | None = None) -> DataFrame:
     """Put every document into a batch of documents of similar length.
 
     ``length`` is a document's number of tokens (by default its words).  The
@@ -51,11 +51,15 @@ def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int =
     2,100 values for any input), decides the buckets.  A bucket with the limit
     L fills batches of budget // L documents, at least one, each padded to L.
 
+    ``time`` says when in training, from 0 to 1, a document is due.  Each bucket
+    is filled in this order, so its batches follow the curriculum and copies of
+    a document for different times lie apart.  Without it, the order is random
+    but fixed, and equal rows take neighbouring slots.
+
     Returns all columns of ``docs`` in the struct ``row``, with ``length``,
     ``padded_length`` (the bucket's limit), ``batch`` (from 0 in each bucket)
     and ``slot`` (from 0 in each batch).  Null and empty texts have length 0 and
-    share a bucket with the shortest.  Equal rows take neighbouring slots.  An
-    empty table gives no rows.
+    share a bucket with the shortest.  An empty table gives no rows.
     """
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0))
     rows = materialize(
@@ -63,14 +67,16 @@ def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int =
             F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
             F.coalesce(length if length is not None else words, F.lit(0)).cast("long").alias("length"),
             F.xxhash64("doc_id", "text").alias("_order"),
+            (F.lit(0.0) if time is None else F.coalesce(time, F.lit(0.0))).alias("_time"),
         ),
         "pack-lengths",
     )
     histogram = rows.groupBy(_step(F.col("length")).alias("step")).count().orderBy("step").toPandas()
     limits = best_limits(histogram["step"].to_numpy(), histogram["count"].to_numpy(), buckets) if len(histogram) else [0]
     limit = F.element_at(F.filter(F.array(*(F.lit(x).cast("long") for x in limits)), lambda x: x >= F.col("length")), 1)
-    placed = rows.withColumn("padded_length", limit).withColumn("_part", hash_part(F.col("_order"))).withColumn("_one", F.lit(1))
-    placed = running_total(placed, "padded_length", "_part", [F.col("_order")], "_one", "_at")
+    part = hash_part(F.col("_order")) if time is None else F.floor(F.col("_time") * 4096)
+    placed = rows.withColumn("padded_length", limit).withColumn("_part", part).withColumn("_one", F.lit(1))
+    placed = running_total(placed, "padded_length", "_part", [F.col("_time"), F.col("_order")], "_one", "_at")
     size = F.greatest(F.floor(F.lit(budget) / F.greatest(F.col("padded_length"), F.lit(1))), F.lit(1))
     return placed.select(
         "row", "length", "padded_length",

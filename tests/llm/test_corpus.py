@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from stakeledger.llm.chat import format_conversations, read_back
 from stakeledger.llm.embedding_dedup import embedding_links
 from stakeledger.llm.language import expected_shares, identify_languages, train_languages
@@ -164,6 +165,15 @@ def test_bucket_limits_are_the_best_and_batches_hold_their_budget(docs):
     assert all(r.length <= r.padded_length and (r.slot + 1) * r.padded_length <= max(500, r.padded_length) for r in packed)
 
 
+def test_batches_follow_the_training_time(spark, docs):
+    mixed = corpus_pipeline.mixed_by_source(spark, docs, "")
+    packed = corpus_pipeline.packed(spark, mixed.repartition(3), "").collect()
+    assert len(packed) == mixed.count()
+    for limit in {r.padded_length for r in packed}:
+        bucket = sorted((r for r in packed if r.padded_length == limit), key=lambda r: (r.batch, r.slot))
+        assert [r.training_time for r in bucket] == sorted(r.training_time for r in bucket)
+
+
 def test_conversations_come_back_whole_from_their_windows(spark):
     import hashlib
 
