@@ -19,14 +19,21 @@ from stakeledger.llm.packing import pack_by_length
 from stakeledger.session import materialize
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a name for each row's doc_id and text, since ids can be missing or shared by different texts."""
+    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of which at least half the words are in one known language.
 
     The languages are learned from the documents' own ``lang``.  Null texts and
     texts without a letter go.  The column ``lang`` stays as it was.
     """
-    found = identify_languages(docs, train_languages(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = _by_row(docs)
+    found = identify_languages(rows.select(F.col("_row").alias("doc_id"), "text"), train_languages(docs))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(known, "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +43,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are 80 % similar or more."""
-    kept = near_duplicates(docs, size=5, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group whose five-word shingles are 80 % similar or more.
+
+    It is the one with the smallest doc_id; documents without an id come last.
+    Rows that are equal in doc_id and text count as one document.
+    """
+    rows = _by_row(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows.select("_row", "doc_id").distinct(), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
