@@ -11,35 +11,43 @@ from stakeledger.llm.words import WORD
 from stakeledger.session import materialize
 
 
-def _step(length: Column) -> Column:
-    """The length rounded up to six leading binary digits, so that all lengths give few distinct values."""
-    unit = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)))) - 5, F.lit(0)))
-    return (F.ceil(length / unit) * unit).cast("long")
-
-
 def best_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The upper limits of at most ``buckets`` length buckets that need the least padding in all.
 
     ``lengths`` rise; ``counts`` says how many documents have each.  Dynamic
-    programming over the number of buckets and the last length covered.
+    programming over the number of buckets and the last length covered.  A
+    bucket from length i to j pads its documents to lengths[j], so with the
+    documents before i counted in docs[i], the best i for j has the least
+    best[i - 1] - docs[i] * lengths[j].  These are lines over rising lengths,
+    and each round keeps only those that are lowest somewhere ahead.
     """
+    lengths = [int(x) for x in lengths]
+    docs = [0, *np.cumsum(counts, dtype=np.int64).tolist()]
     n = len(lengths)
-    docs = np.concatenate([[0], np.cumsum(counts, dtype=np.float64)])
-    padded = np.arange(n)[:, None] <= np.arange(n)[None, :]
-    # A bucket from length i to j pads each of its documents to lengths[j].
-    cost = np.where(padded, (docs[None, 1:] - docs[:-1, None]) * lengths[None, :].astype(np.float64), np.inf)
-    best, cuts = cost[0].copy(), []
+    best, cuts = [docs[j + 1] * lengths[j] for j in range(n)], []
     for _ in range(min(buckets, n) - 1):
-        total = np.concatenate([[0.0], best[:-1]])[:, None] + cost
-        cut = total.argmin(axis=0)
+        before, lowest, at = [0, *best[:-1]], [], 0
+        cut = np.zeros(n, np.int64)
+        for j, length in enumerate(lengths):
+            while len(lowest) - at >= 2:
+                a, b = lowest[-2:]
+                # The last line is never lowest if the new one passes the line before it first.
+                if (before[j] - before[a]) * (docs[b] - docs[a]) > (before[b] - before[a]) * (docs[j] - docs[a]):
+                    break
+                lowest.pop()
+            lowest.append(j)
+            value = lambda i: before[i] - docs[i] * length
+            while at + 1 < len(lowest) and value(lowest[at + 1]) <= value(lowest[at]):
+                at += 1
+            cut[j] = lowest[at]
+            best[j] = value(lowest[at]) + docs[j + 1] * length
         cuts.append(cut)
-        best = total[cut, np.arange(n)]
-    limits, j = [int(lengths[-1])], n - 1
+    limits, j = [lengths[-1]], n - 1
     for cut in reversed(cuts):
         j = int(cut[j]) - 1
         if j < 0:
             break
-        limits.append(int(lengths[j]))
+        limits.append(lengths[j])
     return limits[::-1]
 
 
@@ -47,9 +55,9 @@ def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int =
     """Put every document into a batch of documents of similar length.
 
     ``length`` is a document's number of tokens (by default its words).  The
-    global histogram of lengths, rounded up to six leading binary digits (under
-    2,100 values for any input), decides the buckets.  A bucket with the limit
-    L fills batches of budget // L documents, at least one, each padded to L.
+    global histogram of lengths decides the buckets, so that each one's limit is
+    its longest document.  (A corpus of N tokens has at most sqrt(2 N) different
+    lengths above 0, which the driver can hold.)  A bucket with the limit L fills batches of budget // L documents, at least one, each padded to L.
 
     ``time`` says when in training, from 0 to 1, a document is due.  Each bucket
     is filled in this order, so its batches follow the curriculum and copies of
@@ -71,8 +79,8 @@ def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int =
         ),
         "pack-lengths",
     )
-    histogram = rows.groupBy(_step(F.col("length")).alias("step")).count().orderBy("step").toPandas()
-    limits = best_limits(histogram["step"].to_numpy(), histogram["count"].to_numpy(), buckets) if len(histogram) else [0]
+    histogram = rows.groupBy("length").count().toPandas().sort_values("length")
+    limits = best_limits(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets) if len(histogram) else [0]
     limit = F.element_at(F.filter(F.array(*(F.lit(x).cast("long") for x in limits)), lambda x: x >= F.col("length")), 1)
     part = hash_part(F.col("_order")) if time is None else F.floor(F.col("_time") * 4096)
     placed = rows.withColumn("padded_length", limit).withColumn("_part", part).withColumn("_one", F.lit(1))

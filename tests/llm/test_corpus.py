@@ -165,6 +165,21 @@ def test_bucket_limits_are_the_best_and_batches_hold_their_budget(docs):
     assert all(r.length <= r.padded_length and (r.slot + 1) * r.padded_length <= max(500, r.padded_length) for r in packed)
 
 
+def test_padding_is_the_least_possible(spark):
+    pick = np.random.default_rng(9)
+    for _ in range(60):
+        lengths = np.unique(pick.integers(0, 400, 60))
+        counts = pick.integers(1, 50, len(lengths))
+        docs = np.concatenate([[0], np.cumsum(counts)])
+        least = np.concatenate([[0], docs[1:] * lengths])
+        for buckets in range(1, 7):
+            limits = np.array(best_limits(lengths, counts, buckets))
+            assert len(limits) <= buckets and (counts * limits[np.searchsorted(limits, lengths)]).sum() == least[-1]
+            least = np.array([0, *(min(least[i] + (docs[j + 1] - docs[i]) * lengths[j] for i in range(j + 1)) for j in range(len(lengths)))])
+    packed = pack_by_length(spark.createDataFrame([(i, "a " * (1000 + i % 2)) for i in range(6)], "doc_id long, text string"))
+    assert all(r.padded_length == r.length for r in packed.collect())
+
+
 def test_batches_follow_the_training_time(spark, docs):
     mixed = corpus_pipeline.mixed_by_source(spark, docs, "")
     packed = corpus_pipeline.packed(spark, mixed.repartition(3), "").collect()
