@@ -117,6 +117,7 @@ def _proofs(block: pa.Table, top: pa.Table) -> pa.Table:
 
 def _numbered(rows: DataFrame, sort: list[str]) -> DataFrame:
     """Add each row's place in its tree, its block and the tree's number of rows."""
+    rows = materialize(rows, "hashes")  # so that no text is hashed twice
     totals = rows.groupBy("tree").agg(F.count("*").alias("total"))
     placed = order_positions(rows, ["tree"], sort).withColumnRenamed("position", "at")
     return materialize(placed.join(totals, "tree").withColumn("block", F.shiftright("at", (BLOCK - 1).bit_length())), "nodes")
