@@ -157,15 +157,15 @@ class Ledger:
     @cached_property
     def attribution(self) -> DataFrame:
         c = self.chain
-        return self._keep(AB.antibot_attribution(self.ledger_blocks, self.roll, self.events, c.producers, self.params))
+        return self._keep(AB.antibot_attribution(self.ledger_blocks, self.weights, self.events, c.producers, self.params))
 
     @cached_property
     def clawback_transfers(self) -> DataFrame:
-        return AB.clawback_transfers(self.attribution, self.balances)
+        return AB.clawback_transfers(self.attribution, self.weights)
 
     @cached_property
     def clawback_votes(self) -> DataFrame:
-        return AB.clawback_votes(self.attribution, self.vote_casts, self.balances)
+        return AB.clawback_votes(self.attribution, self.vote_casts, self.weights)
 
     @cached_property
     def redistribute(self) -> DataFrame:

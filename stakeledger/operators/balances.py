@@ -105,7 +105,7 @@ def inbound_claimed_locks(
     return (
         _claimed_in_range(txs, start, end, params)
         .groupBy(F.col("recipient_id").alias("address"))
-        .agg(F.count("*").alias("locks"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("locks"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
     )
 
 
@@ -116,7 +116,7 @@ def outbound_claimed_locks(
     return (
         _claimed_in_range(txs, start, end, params)
         .groupBy(F.col("sender_id").alias("address"))
-        .agg(F.count("*").alias("locks"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("locks"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
     )
 
 

@@ -245,12 +245,10 @@ def deduct_fee(chunks: DataFrame, fees: DataFrame, producers: DataFrame) -> Data
 def check_funds(items: DataFrame, fees: DataFrame, wallets: DataFrame, producers: DataFrame) -> DataFrame:
     """Which batches the producer's wallet can fund, trying each in order and skipping the unaffordable.
 
-    This is a greedy fold, not a prefix sum: a skipped batch leaves the balance
-    as it was and later batches are still tried.  Up to the first batch the
-    balance cannot cover, every batch is funded, so that prefix is settled by
-    a distributed running total.  Only the batches from the first shortfall on
-    go through the sequential fold, one small struct per batch; a producer
-    whose wallet covers everything never reaches it.
+    A skipped batch leaves the balance as it was and later batches are still
+    tried, so this is more than a running total.  Up to the first batch that the
+    balance cannot cover it is one; the batches from there on are settled by
+    ``fund_by_halves``.
     """
     paid = items.groupBy("producer", "order_no", "chunk").agg(F.sum("amount").alias("paid"))
     start = (
@@ -288,30 +286,46 @@ def check_funds(items: DataFrame, fees: DataFrame, wallets: DataFrame, producers
         F.lit(True).alias("funded"),
         (F.col("start_balance") - F.col("spent")).cast("bigint").alias("balance_after"),
     )
-    step_type = "struct<order_no:int,chunk:int,cost:bigint,funded:boolean,balance_after:bigint>"
-    folded = (
-        marked.filter(~before)
-        .groupBy("producer")
-        .agg(F.array_sort(F.collect_list(F.struct("order_no", "chunk", "cost"))).alias("batches"), F.first("left").alias("left"))
-        .select(
-            "producer",
-            F.aggregate(
-                "batches",
-                F.struct(F.col("left").alias("bal"), F.array().cast(f"array<{step_type}>").alias("out")),
-                lambda acc, b: F.struct(
-                    F.when(b.cost <= acc.bal, acc.bal - b.cost).otherwise(acc.bal).alias("bal"),
-                    F.array_append(
-                        acc.out,
-                        F.struct(
-                            b.order_no.alias("order_no"),
-                            b.chunk.alias("chunk"),
-                            b.cost.alias("cost"),
-                            (b.cost <= acc.bal).alias("funded"),
-                            F.when(b.cost <= acc.bal, acc.bal - b.cost).otherwise(acc.bal).alias("balance_after"),
-                        ).cast(step_type),
-                    ).alias("out"),
-                ),
-            ).out.alias("steps"),
-        )
-    )
-    return prefix.unionByName(folded.select("producer", F.inline("steps")))
+    rest = marked.filter(~before).select("producer", "order_no", "chunk", "cost", F.col("left").alias("balance"))
+    return prefix.unionByName(fund_by_halves(rest))
+
+
+def fund_by_halves(batches: DataFrame) -> DataFrame:
+    """Fund each producer's batches in order from its ``balance``, skipping those that it does not cover.
+
+    This goes in phases, all producers side by side.  As long as more than half
+    of the balance that a phase began with is left, every batch of at most that
+    half is funded, so a running total settles them.  The phase ends with the
+    batch that takes the balance to the half or below, and the next one begins
+    after it.  A balance of b with batches of at least c takes about log2(b / c)
+    phases, and no producer's batches ever meet in one row.
+    """
+    decided = None
+    rest = materialize(batches, "unfunded")
+    while not rest.isEmpty():
+        small = 2 * F.col("cost") <= F.col("balance")
+        ran = _total_so_far(rest.withColumn("_paid", F.when(small, F.col("cost")).otherwise(F.lit(0))), "_paid", "_spent")
+        left = F.col("balance") - F.col("_spent")
+        fits = ~small & (F.col("cost") <= left)
+        last = (small & (F.col("cost") > 0) & (2 * left <= F.col("balance"))) | fits
+        ran = ran.select("producer", "order_no", "chunk", "cost", "balance", last.alias("_last"), (small | fits).alias("_fits"), (left - F.when(fits, F.col("cost")).otherwise(F.lit(0))).alias("_left"))
+        place = F.struct("order_no", "chunk")
+        ends = ran.filter("_last").groupBy("producer").agg(F.min(F.struct("order_no", "chunk", "_left")).alias("_end"))
+        over = F.col("_end").isNotNull() & (place > F.struct("_end.order_no", "_end.chunk"))
+        ran = materialize(ran.join(ends, "producer", "left").withColumn("_over", over), "funding")
+        done = ran.filter("not _over").select("producer", "order_no", "chunk", "cost", F.col("_fits").alias("funded"), F.col("_left").cast("bigint").alias("balance_after"))
+        decided = done if decided is None else decided.unionByName(done)
+        rest = ran.filter("_over").select("producer", "order_no", "chunk", "cost", F.col("_end._left").cast("bigint").alias("balance"))
+    if decided is None:
+        return rest.select("producer", "order_no", "chunk", "cost", F.lit(True).alias("funded"), F.col("balance").alias("balance_after"))
+    return decided
+
+
+def _total_so_far(batches: DataFrame, value: str, name: str) -> DataFrame:
+    """Running total of ``value`` over each producer's batches, this one included, taken in stretches of 4,096 batches."""
+    stretch = ["producer", "order_no", "_stretch"]
+    rows = batches.withColumn("_stretch", F.shiftright("chunk", 12))
+    earlier = Window.partitionBy("producer").orderBy("order_no", "_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*stretch).agg(F.sum(value).alias("_sum")).select(*stretch, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy(*stretch).orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(sums, stretch).withColumn(name, F.col("_earlier") + F.sum(value).over(inside)).drop("_stretch", "_earlier")

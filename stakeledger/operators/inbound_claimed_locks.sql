@@ -8,6 +8,6 @@ claimed AS (
     SELECT l.* FROM locks l
     WHERE l.block_height > 0 AND EXISTS (SELECT 1 FROM claims c WHERE c.lock_id = l.id AND c.block_height > 0)
 )
-SELECT recipient_id AS address, count(*)::BIGINT AS locks, sum(amount)::BIGINT AS amount
+SELECT recipient_id AS address, count(*)::BIGINT AS locks, sum(coalesce(amount, 0))::BIGINT AS amount
 FROM claimed
 GROUP BY recipient_id

@@ -79,7 +79,7 @@ def snapshot_roll(wallets: DataFrame, producers: DataFrame) -> DataFrame:
     """Current voters of each tracked producer from the wallet snapshot.
 
     A wallet votes for a producer when its votes map has the producer's username
-    or public key as a key with a percent above 0.
+    or public key as a key with a percent above 0; if it has both, they add up.
     """
     keys = (
         producers.select("producer", F.explode(F.array("producer", "public_key")).alias("key")).distinct()
@@ -87,10 +87,5 @@ def snapshot_roll(wallets: DataFrame, producers: DataFrame) -> DataFrame:
     votes = wallets.select("address", "balance", F.explode("votes").alias("key", "percent")).filter(
         F.col("percent") > 0
     )
-    return votes.join(keys, "key").select(
-        "producer",
-        "address",
-        "balance",
-        "percent",
-        portion("balance", "percent").alias("vote"),
-    )
+    whole = votes.join(keys, "key").groupBy("producer", "address").agg(F.first("balance").alias("balance"), F.sum("percent").cast("decimal(5,2)").alias("percent"))
+    return whole.withColumn("vote", portion("balance", "percent"))

@@ -20,8 +20,9 @@ KEY = ["height", "address", "payee_type", "payee_ord"]
 
 
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """Submission legs with repeated rows counted once, and their unix time."""
-    return submissions.dropDuplicates().withColumn("submitted_unix", F.unix_seconds("submitted_at"))
+    """Submission legs with repeated rows counted once, their unix time, and the first whole second not before them."""
+    subs = submissions.dropDuplicates().withColumn("submitted_unix", F.unix_seconds("submitted_at"))
+    return subs.withColumn("next_second", F.col("submitted_unix") + (F.unix_micros("submitted_at") > F.col("submitted_unix") * 1_000_000).cast("bigint"))
 
 
 def mark_submitted(allocations: DataFrame, submissions: DataFrame, lists: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def mark_submitted(allocations: DataFrame, submissions: DataFrame, lists: DataFr
     periodic = plan_at_time(subs.filter(F.col("period").isNotNull()), lists, "submitted_unix")
     start, end = period_window(F.col("period"), F.col("payperiod"), F.col("payoffset"))
     periodic = (
-        periodic.select("transaction_id", "producer", "address", "payee_type", "submitted_at", "submitted_unix", start.alias("ws"), end.alias("we"))
+        periodic.select("transaction_id", "producer", "address", "payee_type", "submitted_at", "next_second", start.alias("ws"), end.alias("we"))
         .filter(F.col("ws").isNotNull())
         .withColumn("day", F.explode(F.array_distinct(F.array(utc_day(F.col("ws")), utc_day(F.col("we") - 1)))))
     )
@@ -55,13 +56,13 @@ def mark_submitted(allocations: DataFrame, submissions: DataFrame, lists: DataFr
         .filter(
             (F.col("unix_time") >= F.col("ws"))
             & (F.col("unix_time") < F.col("we"))
-            & (F.col("unix_time") < F.col("submitted_unix"))
+            & (F.col("unix_time") < F.col("next_second"))
         )
         .select(*KEY, "submitted_at", "transaction_id")
     )
 
     merged = subs.filter(F.col("period").isNull()).select(
-        "producer", "address", F.col("submitted_unix").alias("t"), F.struct("submitted_at", "transaction_id").alias("sub")
+        "producer", "address", F.col("next_second").alias("t"), F.struct("submitted_at", "transaction_id").alias("sub")
     )
     points = rows.select(
         "producer",
@@ -175,23 +176,6 @@ def settlement_reconciliation(adjusted: DataFrame, marks: DataFrame, settled: Da
     )
 
 
-def payment_events(marks: DataFrame, settled: DataFrame, reverted: DataFrame) -> DataFrame:
-    """The payment state of this run as events on allocation keys: ``submitted``, ``settled``, ``reverted``."""
-    sub = marks.select(*KEY, F.lit("submitted").alias("kind"), "transaction_id", F.unix_seconds("submitted_at").alias("unix_time"))
-    done = settled.select(*KEY, F.lit("settled").alias("kind"), "transaction_id", F.col("settled").alias("unix_time"))
-    back = reverted.select(*KEY, F.lit("reverted").alias("kind"), F.col("old_transaction_id").alias("transaction_id"), F.lit(None).cast("bigint").alias("unix_time"))
-    return sub.unionByName(done).unionByName(back)
-
-
-def append_payment_events(marks: DataFrame, settled: DataFrame, reverted: DataFrame, folder: str) -> None:
-    """Append this run's payment events to the ``payment_events`` table in ``folder``.
-
-    The table is append-only and survives ledger purges: a key that a replay
-    creates again finds its payment events still there.
-    """
-    payment_events(marks, settled, reverted).write.mode("append").parquet(folder)
-
-
 def missing_payments(submissions: DataFrame, txs: DataFrame) -> DataFrame:
     """Submitted payout ids that never reached the chain."""
     ids = distinct_submissions(submissions).groupBy("transaction_id").agg(F.min("producer").alias("producer"))

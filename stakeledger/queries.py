@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeledger.jobs import ledger_job as J
+from stakeledger.jobs import pay_job as PJ
 from stakeledger.ledger import Ledger
 from stakeledger.operators import allocation as A
 from stakeledger.operators import balances as B
@@ -28,9 +29,10 @@ from stakeledger.operators import roll as RL
 from stakeledger.operators import settlement as S
 from stakeledger.operators.billing import PERIOD
 from stakeledger.plans import sharing as P
-from stakeledger.session import new_work_dir
+from stakeledger.session import materialize, new_work_dir
 from stakeledger.sources import address_lists as AL
 from stakeledger.sources import export as X
+from stakeledger.sources import payment_log as PL
 from stakeledger.sources import transactions as T
 from stakeledger.sources.ledger_store import LedgerStore
 from stakeledger.sources.tables import Chain, load_chain, read_table
@@ -356,14 +358,26 @@ def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The payment-state job: appends this run's payment events and returns the ledger rows with payment state."""
+    """The payment-state job: logs payment events, reports missing payouts and returns the ledger rows with payment state."""
     L = _ledger(spark, folder)
     work = new_work_dir(spark, "payments")
-    S.append_payment_events(L.marks, L.settled, L.reverted, f"{work}/payment_events")
+    PL.log_payments(PL.PaymentLog(spark, f"{work}/payment_events"), L.marks, L.chain.node_events, L.chain.blocks, L.params)
     S.missing_payments(L.chain.payout_submissions, L.chain.txs).write.mode("error").parquet(f"{work}/missing_payments")
     return L.ledger_rows.select(*A.ALLOCATION_COLUMNS, "transaction_id", "settled")
 
 
+def payment_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the payments of the ledger's first half, then those of the whole ledger into the same table."""
+    L = _ledger(spark, folder)
+    c = L.chain
+    marks = materialize(S.mark_submitted(L.allocate, read_table(spark, folder, "payout_items"), L.plan_lists), "marks")
+    log = PL.PaymentLog(spark, new_work_dir(spark, "payment-events"))
+    half = chain_facts(c).tip_height // 2
+    PL.log_payments(log, marks.filter(F.col("height") <= half), c.node_events.filter(F.col("height") <= half), c.blocks, c.params)
+    PL.log_payments(log, marks, c.node_events, c.blocks, c.params)
+    return log.numbered()
+
+
 # -- billing ------------------------------------------------------------------------------
 
 def _now_ledger(spark: SparkSession, folder: str) -> tuple[Ledger, int]:
@@ -423,10 +437,19 @@ def check_funds(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_run(spark: SparkSession, folder: str) -> DataFrame:
     """The pay run job: writes the payment batches table and returns it."""
-    from stakeledger.jobs.pay_job import run_pay_run
-
     L, now = _now_ledger(spark, folder)
-    return run_pay_run(L, now, new_work_dir(spark, "payment-batches"), addon=FEE_ADDON, rate=FEE_RATE)
+    return PJ.run_pay_run(L, now, new_work_dir(spark, "payment-batches"), addon=FEE_ADDON, rate=FEE_RATE)
+
+
+def instant_pay_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Start with a ledger that is half a chain behind: nobody is paid until it has caught up, then once."""
+    c = load_chain(spark, folder)
+    facts, root = chain_facts(c), new_work_dir(spark, "instant-pay")
+    store, runs = LedgerStore(spark, f"{root}/ledger"), PJ.PayRuns(spark, f"{root}/payments", addon=FEE_ADDON, rate=FEE_RATE)
+    J.build_reward_ledger(spark, J.chain_upto(c, facts.tip_height // 2), store.root)
+    PJ.instant_pay_run(c, store, runs, "first", facts.last_unix)
+    J.sync_ledger(spark, c, store.root)
+    return PJ.instant_pay_run(c, store, runs, "first", facts.last_unix)
 
 
 # -- stored ledger jobs --------------------------------------------------------------------
@@ -467,10 +490,7 @@ def sync_status(spark: SparkSession, folder: str) -> DataFrame:
     c = load_chain(spark, folder)
     root = new_work_dir(spark, "ledger")
     J.build_reward_ledger(spark, J.chain_upto(c, chain_facts(c).tip_height // 2), root)
-    stored = LedgerStore(spark, root).read("forged_blocks")
-    tip = F.max(F.struct("height", "block_id"))
-    tips = stored.groupBy("producer").agg(tip.alias("tip")).select("producer", F.col("tip.height").alias("tip_height"), "tip.block_id")
-    return I.sync_status(tips, c.blocks, c.producers, c.params)
+    return I.sync_status(LedgerStore(spark, root).tips(), c.blocks, c.producers, c.params)
 
 
 # -- views and reports -----------------------------------------------------------------------

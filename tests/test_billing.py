@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stakeledger.operators.billing import batch_fee, check_funds, deduct_fee, order_positions
+from stakeledger.operators.billing import batch_fee, check_funds, deduct_fee, fund_by_halves, order_positions
 from stakeledger.sources.tables import SCHEMAS
 
 
@@ -85,3 +85,19 @@ def test_funding_matches_a_sequential_fold_on_random_batches(spark):
     producers = spark.createDataFrame([_producer_row(n, f"{i}" * 34) for i, n in enumerate(producer_rows)], SCHEMAS["producers"])
     got = {(r.producer, r.order_no, r.chunk): (r.cost, r.funded, r.balance_after) for r in check_funds(items, fees, wallets, producers).collect()}
     assert got == want
+
+
+def test_funding_by_halves_matches_a_fold_when_most_batches_do_not_fit(spark):
+    rnd, rows, want = random.Random(3), [], {}
+    for p in range(30):
+        start = left = rnd.choice([0, 1, 7, 1000, 10**6])
+        for chunk in range(rnd.randrange(1, 60)):
+            cost = rnd.choice([0, 1, rnd.randrange(1 + start), rnd.randrange(1 + start // 20), start * 2])
+            funded = cost <= left
+            left -= cost if funded else 0
+            rows.append((f"p{p}", 1 + chunk // 25, chunk % 25, cost, start))
+            want[rows[-1][:3]] = (cost, funded, left)
+    batches = spark.createDataFrame(rows, "producer string, order_no int, chunk int, cost bigint, balance bigint")
+    got = {(r.producer, r.order_no, r.chunk): (r.cost, r.funded, r.balance_after) for r in fund_by_halves(batches).collect()}
+    assert got == want
+    assert fund_by_halves(batches.limit(0)).count() == 0
