@@ -200,15 +200,20 @@ def fit(spans: list[tuple[str, str]], passes: int = 4, batch: int = 64, seed: in
     return LanguageModel(languages, weights, steps)
 
 
-def train_languages(labelled: DataFrame, most_rows: int = 1_500) -> LanguageModel:
-    """Fit a model on ``text`` and ``lang`` of at most ``most_rows`` rows of each language.
+def train_languages(labelled: DataFrame, most_rows: int = 1_500, most_languages: int = 100) -> LanguageModel:
+    """Fit a model on ``text`` and ``lang`` of at most ``most_rows`` different texts of each language.
 
-    These are the rows with the smallest hashes of their text.  Each gives four
-    spans of 16 words, evenly spread over the whole text.  Rows with a null text
-    or language are left out.
+    These are the texts with the smallest hashes.  Each gives four spans of 16
+    words, evenly spread over the whole text.  Rows with a null text or language
+    are left out, and so are languages beyond the ``most_languages`` that have
+    the most rows.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("at"))
-    chosen = rows.select("lang", "at").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at"))).where(F.col("n") <= most_rows)
+    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    chosen = rows.select("lang", "at").distinct().join(common.select("lang"), "lang")
+    # The first of each of 256 parts of a language, then the first of all, so that no task sorts a whole language.
+    for keys in (["lang", F.pmod("at", F.lit(256))], ["lang"]):
+        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("at"))).where(F.col("n") <= most_rows)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +224,7 @@ def train_languages(labelled: DataFrame, most_rows: int = 1_500) -> LanguageMode
                     found.append((lang, " ".join(words[at : at + SPAN])))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["lang", "text"])
 
-    found = rows.join(F.broadcast(chosen.select("lang", "at").distinct()), ["lang", "at"], "left_semi").select("lang", "text").mapInArrow(spans, "lang string, text string")
+    found = rows.join(F.broadcast(chosen.select("lang", "at")), ["lang", "at"], "left_semi").select("lang", "text").mapInArrow(spans, "lang string, text string")
     letters = found.where(F.col("text").rlike(r"\p{L}")).distinct().collect()
     return fit(sorted((r["lang"], r["text"]) for r in letters))
 

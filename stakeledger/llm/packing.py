@@ -70,21 +70,21 @@ def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int =
     share a bucket with the shortest.  An empty table gives no rows.
     """
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0))
-    rows = materialize(
-        docs.select(
-            F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-            F.coalesce(length if length is not None else words, F.lit(0)).cast("long").alias("length"),
-            F.xxhash64("doc_id", "text").alias("_order"),
-            (F.lit(0.0) if time is None else F.coalesce(time, F.lit(0.0))).alias("_time"),
-        ),
-        "pack-lengths",
+    order = F.xxhash64("doc_id", "text")
+    due = F.lit(0.0) if time is None else F.coalesce(time, F.lit(0.0))
+    rows = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.coalesce(length if length is not None else words, F.lit(0)).cast("long").alias("length"),
+        order.alias("_order"), due.alias("_time"), (hash_part(order) if time is None else F.floor(due * 4096)).alias("_part"), F.lit(1).alias("_one"),
     )
-    histogram = rows.groupBy("length").count().toPandas().sort_values("length")
-    limits = best_limits(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets) if len(histogram) else [0]
+    # Only counts are written; lengths are found again when the documents move, which is cheaper than a copy of them.
+    counts = materialize(rows.groupBy("length", "_part").agg(F.sum("_one").alias("_one")), "lengths")
+    histogram = sorted((r["length"], r["n"]) for r in counts.groupBy("length").agg(F.sum("_one").alias("n")).collect())
+    limits = best_limits(*np.array(histogram, np.int64).T, buckets) if histogram else [0]
     limit = F.element_at(F.filter(F.array(*(F.lit(x).cast("long") for x in limits)), lambda x: x >= F.col("length")), 1)
-    part = hash_part(F.col("_order")) if time is None else F.floor(F.col("_time") * 4096)
-    placed = rows.withColumn("padded_length", limit).withColumn("_part", part).withColumn("_one", F.lit(1))
-    placed = running_total(placed, "padded_length", "_part", [F.col("_time"), F.col("_order")], "_one", "_at")
+    placed = running_total(
+        rows.withColumn("padded_length", limit), "padded_length", "_part", [F.col("_time"), F.col("_order")], "_one", "_at", counts.withColumn("padded_length", limit)
+    )
     size = F.greatest(F.floor(F.lit(budget) / F.greatest(F.col("padded_length"), F.lit(1))), F.lit(1))
     return placed.select(
         "row", "length", "padded_length",

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(rows: DataFrame, key: str, part: str, order: list[Column], value: str, name: str) -> DataFrame:
+def running_total(rows: DataFrame, key: str, part: str, order: list[Column], value: str, name: str, sums: DataFrame | None = None) -> DataFrame:
     """Add the sum of ``value`` over the rows before each row of its ``key``, as ``name``.
 
     ``part`` cuts a key's rows into consecutive stretches: rows are ordered by
     ``part`` first, then by ``order``.  One task sees one stretch or the sums
     of a key's stretches, never all rows of a large key.  ``key`` and ``part``
-    must not be null.
+    must not be null.  ``sums`` gives the sum of ``value`` by ``key`` and
+    ``part`` where it is known already.
     """
-    stretches = rows.groupBy(key, part).agg(F.sum(value).alias("_sum"))
+    stretches = (rows if sums is None else sums).groupBy(key, part).agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     stretches = stretches.select(key, part, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier_parts"))
     inside = Window.partitionBy(key, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
