@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CELLS = 16  # cells per component of the approximation
+CELLS = 256  # cells per component of the approximation: one byte each
 CANDIDATES, QUERIES = 4096, 2048  # rows in a block of each side
 
 
@@ -20,94 +20,111 @@ def usable(vector: Column) -> Column:
 
 
 
+def _block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows with vectors of one length as one row: their ids and their components, each in one binary."""
+    vectors = np.stack(rows["vector"]).astype(np.float64)
+    return pd.DataFrame({"width": [vectors.shape[1]], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()]})
+
+
 def _pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Vectors as blocks: their ids, and their components in one binary."""
+    """Vectors as blocks of at most ``CANDIDATES`` rows of one part."""
     for frame in frames:
         for at in range(0, len(frame), CANDIDATES):
             part = frame.iloc[at : at + CANDIDATES]
-            for width, rows in part.groupby(part["vector"].map(len)):
-                yield pd.DataFrame({"width": [width], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "vectors": [np.stack(rows["vector"]).astype(np.float64).tobytes()]})
+            for (name, _), rows in part.groupby(["part", part["vector"].map(len)]):
+                yield _block(rows).assign(part=name)
 
 
-def scan_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's k best vectors of one block: query positions, vector ids and scores.
+def scan_block(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's k best vectors of one block that reach ``least``: query positions, vector ids and scores.
 
-    Every component is first replaced by its cell, one of 16 equal parts of the
+    Every component is first replaced by its cell, one of 256 equal parts of the
     component's range in the block.  A score lies within a known distance of the
-    product with the cells' middles, so the kth largest lower bound rules out
-    most vectors.  Exact vectors are then read in the order of their upper
-    bounds, in waves, until a query's kth exact score is above the next bound.
+    product with the cells' middles, so the kth largest lower bound, of this
+    block or of those before it (``least``), rules out most vectors.  Exact
+    vectors are then read in the order of their upper bounds, in waves, until a
+    query's kth exact score is above the next bound.  ``least`` rises to each
+    query's kth best score so far as this block shows it.
     """
     low, high = vectors.min(axis=0), vectors.max(axis=0)
     width = np.where(high > low, (high - low) / CELLS, 1.0)
-    cells = np.minimum(((vectors - low) / width).astype(np.uint8), CELLS - 1)
+    cells = np.minimum(((vectors - low) / width).astype(np.int64), CELLS - 1)
     middles = queries @ (low + (cells + 0.5) * width).T
     # Half a cell in every component, and a little for rounding.
     slack = (np.abs(queries) @ (width / 2) + 1e-9 * (1 + np.abs(queries) @ np.maximum(np.abs(low), np.abs(high))))[:, None]
-    own = query_ids[:, None] == ids[None, :]
-    middles[own] = -np.inf
-    k = min(k, len(ids))
-    bound = np.partition(middles, len(ids) - k, axis=1)[:, len(ids) - k, None] - slack
-    who, what = np.nonzero((middles + slack >= bound) & ~own)
-    upper = (middles + slack)[who, what]
+    middles[query_ids[:, None] == ids[None, :]] = -np.inf
+    bound = least[:, None]
+    if k < len(ids):
+        bound = np.maximum(bound, np.partition(middles, len(ids) - k, axis=1)[:, len(ids) - k, None] - slack)
+    who, what = np.nonzero((middles + slack >= bound) & (middles > -np.inf))
+    upper = (middles[who, what] + slack[who, 0])
     order = np.lexsort((-upper, who))
     who, what, upper = who[order], what[order], upper[order]
-    place = np.arange(len(who)) - np.searchsorted(who, who)
+    first = np.searchsorted(who, np.arange(len(queries) + 1))
+    place = np.arange(len(who)) - first[who]
     exact = np.full(len(who), -np.inf)
-    kth = np.full(len(queries), -np.inf)
     at, step = 0, 2 * k
     while True:
-        wave = (place >= at) & (place < at + step) & (upper >= kth[who])
-        if not wave.any():
+        wave = np.flatnonzero((place >= at) & (place < at + step) & (upper >= least[who]))
+        if not len(wave):
             break
         exact[wave] = np.einsum("ij,ij->i", queries[who[wave]], vectors[what[wave]])
         at, step = at + step, step * 2
-        best = np.lexsort((-exact, who))
-        counted = np.searchsorted(who, np.arange(len(queries))) + k - 1
-        there = np.searchsorted(who, np.arange(len(queries)), side="right") > counted
-        kth[there] = exact[best][counted[there]]
+        ranked = exact[np.lexsort((-exact, who))]
+        full = np.flatnonzero(np.diff(first) >= k)
+        least[full] = np.maximum(least[full], ranked[first[full] + k - 1])
     order = np.lexsort((ids[what], -exact, who))
-    keep = order[(np.arange(len(who)) - np.searchsorted(who, who) < k) & (exact[order] > -np.inf)]
+    keep = order[(place < k) & (exact[order] >= least[who]) & (exact[order] > -np.inf)]
     return who[keep], ids[what[keep]], exact[keep]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query vector.
 
-    Both tables have ``id`` (long) and ``vector`` (array of numbers).  Queries
-    and vectors meet in blocks of at most 2,048 by 4,096 rows or so, and every
-    pair of blocks gives at most k rows a query, so no task holds more at any
-    size.  A vector with a query's own id is not among its results; ties go to
-    the smaller id.  Rows with null ids, with vectors that are null or empty or
-    hold null or non-finite components, and pairs of different lengths take no
-    part.
+    Both tables have ``id`` (long) and ``vector`` (array of numbers).  Every
+    block of about 2,048 queries visits every part of the vectors, and there
+    goes through blocks of 4,096, keeping each query's kth best score so far.  A
+    task thus holds one block of each side at any size, and each visit gives at
+    most k rows a query and block.  A vector with a query's own id is not among
+    its results; ties go to the smaller id.  Rows with null ids, with vectors
+    that are null or empty or hold null or non-finite components, and pairs of
+    different lengths take no part.  If either table is empty, so is the result.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score`` (double).
     """
-    asked = queries.where(F.col("id").isNotNull() & usable(F.col("vector"))).select("id", F.col("vector").cast("array<double>").alias("vector"))
-    blocks = max(1, -(-asked.count() // QUERIES))
-    asked = (
-        asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.size("vector").alias("width"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    )
-    packed = (
-        vectors.where(F.col("id").isNotNull() & usable(F.col("vector")))
-        .select("id", F.col("vector").cast("array<double>").alias("vector"))
-        .mapInPandas(_pack, "width int, ids binary, vectors binary")
+    spark = vectors.sparkSession
+    good = F.col("id").isNotNull() & usable(F.col("vector"))
+    as_doubles = F.col("vector").cast("array<double>").alias("vector")
+    vectors, queries = vectors.where(good).select("id", as_doubles), queries.where(good).select("id", as_doubles)
+    blocks = max(1, -(-queries.count() // QUERIES))
+    # Parts of 16 blocks, or smaller ones as long as some cores would have none.
+    n = -(-vectors.count() // CANDIDATES)
+    parts = max(1, -(-n // 16), min(n, 2 * spark.sparkContext.defaultParallelism))
+    asked = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.size("vector")).applyInPandas(
+        lambda key, rows: _block(rows).assign(block=key[0]), "block int, width int, ids binary, vectors binary"
     )
-    pairs = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, ["block", "width"])
+    asked = asked.select("block", "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).repartition(parts, "part")
+    packed = dealt.mapInPandas(_pack, "width int, ids binary, vectors binary, part int")
+    visits = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    pairs = visits.join(asked, ["part", "block", "width"])
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least = {}  # per block of queries, the kth best scores so far
         for frame in frames:
             for row in frame.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                query_ids = np.array([q["id"] for q in row.queries], np.int64)
+                ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
+                so_far = least.setdefault((row.block, row.width), np.full(len(query_ids), -np.inf))
                 who, what, score = scan_block(
-                    ids, np.frombuffer(row.vectors, np.float64).reshape(len(ids), -1), query_ids, np.array([q["vector"] for q in row.queries], np.float64), k
+                    ids, np.frombuffer(row.vectors, np.float64).reshape(len(ids), -1),
+                    query_ids, np.frombuffer(row.queries, np.float64).reshape(len(query_ids), -1), k, so_far,
                 )
                 yield pd.DataFrame({"query_id": query_ids[who], "id": what, "score": score})
 
-    found = pairs.select("ids", "vectors", "queries").mapInPandas(scan, "query_id long, id long, score double")
+    found = pairs.select("block", "width", "ids", "vectors", "query_ids", "queries").mapInPandas(scan, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

@@ -81,7 +81,8 @@ def pack_by_length(docs: DataFrame, length: Column | None = None, buckets: int =
     counts = materialize(rows.groupBy("length", "_part").agg(F.sum("_one").alias("_one")), "lengths")
     histogram = sorted((r["length"], r["n"]) for r in counts.groupBy("length").agg(F.sum("_one").alias("n")).collect())
     limits = best_limits(*np.array(histogram, np.int64).T, buckets) if histogram else [0]
-    limit = F.element_at(F.filter(F.array(*(F.lit(x).cast("long") for x in limits)), lambda x: x >= F.col("length")), 1)
+    # Never null, or Spark would test it for null in the scan and count the words once for every limit.
+    limit = F.coalesce(F.element_at(F.filter(F.array(*(F.lit(x).cast("long") for x in limits)), lambda x: x >= F.col("length")), 1), F.lit(limits[-1]).cast("long"))
     placed = running_total(
         rows.withColumn("padded_length", limit), "padded_length", "_part", [F.col("_time"), F.col("_order")], "_one", "_at", counts.withColumn("padded_length", limit)
     )

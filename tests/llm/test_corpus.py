@@ -231,6 +231,23 @@ def test_vector_search_and_links_equal_a_full_comparison(spark):
         assert [found[query][k] for k in range(1, 6)] == [(i, -s) for s, i in scores]
 
 
+def test_vector_search_over_many_blocks(spark):
+    random_ = np.random.default_rng(8)
+    vectors = random_.integers(-40, 40, (9000, 6))
+    vectors[5000:5600] = vectors[3]  # ties within and across blocks
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "id long, vector array<long>")
+    odd = spark.createDataFrame([(9001, None), (9002, []), (9003, [1.0, float("inf")] * 3), (9004, [1.0, 2.0]), (None, [99.0] * 6)], "id long, vector array<double>")
+    found = {}
+    for r in top_products(table.unionByName(odd), table.where("id % 3 = 0"), 7).collect():
+        found.setdefault(r.query_id, {})[r.rank] = (r.id, r.score)
+    assert len(found) == 3000
+    for query, ranks in found.items():
+        scores = vectors @ vectors[query]
+        best = [i for i in np.lexsort((np.arange(9000), -scores))[:8] if i != query][:7]
+        assert ranks == {k + 1: (i, scores[i]) for k, i in enumerate(best)}
+    assert top_products(table.limit(0), table).count() == top_products(table, table.limit(0)).count() == 0
+
+
 def test_forward_backward_equals_sums_over_all_paths():
     from itertools import product
 
