@@ -19,9 +19,17 @@ from stakeledger.llm.packing import pack_by_length
 from stakeledger.session import materialize
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a name for each row's doc_id and text, since ids can be missing or shared by different texts."""
-    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+def _free(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores added as it takes to be none of the columns'."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
+def _by_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a name for each row's doc_id and text, since ids can be missing or shared by different texts; also returns its column."""
+    row = _free(docs, "_row")
+    return docs.withColumn(row, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")), row
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,16 +38,17 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The languages are learned from the documents' own ``lang``.  Null texts and
     texts without a letter go.  The column ``lang`` stays as it was.
     """
-    rows = _by_row(docs)
-    found = identify_languages(rows.select(F.col("_row").alias("doc_id"), "text"), train_languages(docs))
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(known, "_row", "left_semi").select(docs.columns)
+    rows, row = _by_row(docs)
+    found = identify_languages(rows.select(F.col(row).alias("doc_id"), "text"), train_languages(docs))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(F.col("doc_id").alias(row)).distinct()
+    return rows.join(known, row, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that stand earlier, from three lines or 20 words on; documents left without text go."""
-    left = delete_repeated_lines(docs).where("lines_deleted = 0 or trim(text) != ''")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    deleted = _free(docs, "lines_deleted")
+    left = delete_repeated_lines(docs, deleted=deleted).where((F.col(deleted) == 0) | (F.trim("text") != ""))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +57,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     It is the one with the smallest doc_id; documents without an id come last.
     Rows that are equal in doc_id and text count as one document.
     """
-    rows = _by_row(docs)
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows.select("_row", "doc_id").distinct(), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    rows, row = _by_row(docs)
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), size=5, percent=80)
+    groups = found.select(F.col("doc_id").alias(row), "component_id").distinct().join(rows.select(row, "doc_id").distinct(), row)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").dropDuplicates([row]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def escape(text: Column) -> Column:
     return reduce(lambda t, s: F.replace(t, F.lit(s), F.lit(f"{s[0]}\\{s[1:]}")), CONTROL_STRINGS, doubled)
 
 
+def escape_role(role: Column) -> Column:
+    """The role escaped, also where it begins like the mark of repeated context."""
+    return F.concat(F.when(F.startswith(role, F.lit(CONTEXT)), "\\").otherwise(""), escape(role))
+
+
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
@@ -86,7 +91,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 12
     pieces = F.transform(
         "turns",
         lambda t: F.struct(
-            F.concat(F.lit(OPEN), F.when(t["again"], F.lit(CONTEXT)).otherwise(F.lit("")), escape(t["role"]), F.lit(CLOSE)).alias("head"),
+            F.concat(F.lit(OPEN), F.when(t["again"], F.lit(CONTEXT)).otherwise(F.lit("")), escape_role(t["role"]), F.lit(CLOSE)).alias("head"),
             escape(t["text"]).alias("body"),
             ((t["role"] == "assistant") & ~t["again"]).alias("learn"),
         ),

@@ -65,14 +65,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 20) -> D
     )
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 20) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 20, deleted: str = "lines_deleted") -> DataFrame:
     """The documents without the runs of lines found earlier that have ``min_lines`` lines or ``min_words`` words.
 
     Earlier means a smaller doc_id, or the same document further up.  Maximal
     repeated runs are deleted whole, since the shortest runs that are long
     enough cover them.  Shorter runs, such as a heading, stay, but a text below
     both limits goes if an earlier document has the same text.  All columns
-    stay; ``text`` is rewritten, and ``lines_deleted`` counts what went.  A
+    stay; ``text`` is rewritten, and the column ``deleted`` counts what went.  A
     document that only repeats others keeps an empty text.  Null texts stay
     null, and rows that are equal in doc_id and text count as one document.
     """
@@ -88,8 +88,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     kept = joined.withColumn("_gone", gone).withColumn("_lines", lines)
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     return kept.select(
-        *(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "lines_deleted"),
-        F.when(F.col("runs").isNull(), 0).otherwise(F.size("_gone")).alias("lines_deleted"),
+        *(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != deleted),
+        F.when(F.col("runs").isNull(), 0).otherwise(F.size("_gone")).alias(deleted),
     )
 
 

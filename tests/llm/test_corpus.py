@@ -196,6 +196,7 @@ def test_conversations_come_back_whole_from_their_windows(spark):
     marks = ["<|end|>", "[INST]", "\\", "</s>", "hello", "<|context user|>", "\n", "é", "<\\|"]
     # Made-up turns full of strings that look like template marks.
     turns = [(c, t, ["system", "user", "assistant", None][0 if t == 0 else 1 + t % 2], "".join(pick.choices(marks, k=pick.randrange(0, 40))) or None) for c in range(4) for t in range(12)]
+    turns[-3] = (3, 9, "context user", "looks like repeated context")
     windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=120, history=40)
     assert windows.groupBy("conv_id").count().filter("count > 1").count() == 4
     for row in read_back(windows).collect():
