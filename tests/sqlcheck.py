@@ -16,13 +16,15 @@ TABLES = (
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     """Rows of ``sql`` run by DuckDB over the tables of ``folder`` registered as views."""
-    con = duckdb.connect()
+    con = duckdb.connect(config={"memory_limit": "2GB", "threads": 4})
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    rows = con.execute(sql).fetchall()
+    con.close()
+    return rows
 
 
 def _norm(v):
