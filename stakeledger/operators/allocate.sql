@@ -1,231 +1,5 @@
 -- The booked ledger: reserve, voter and donee rows of every ledger block.
-WITH v AS (
-    SELECT id, sender_id, sender_public_key, block_height, sequence,
-           json_extract(asset, '$.votes') AS votes, json_type(asset, '$.votes') AS shape
-    FROM chain_txs
-    WHERE (type_group = 2 AND type = 2) OR (type_group = 1 AND type = 3)
-),
-keys AS (SELECT generator_public_key AS pk, min(producer) AS producer FROM chain_blocks GROUP BY generator_public_key),
-weighted AS (
-    SELECT v.id, v.sender_id, v.sender_public_key, v.block_height, v.sequence, e.key AS name, e.value AS percent
-    FROM v, unnest(map_entries(json_transform(v.votes, '"MAP(VARCHAR, DECIMAL(5,2))"'))) AS u(e)
-    WHERE v.shape = 'OBJECT'
-),
-unvotes AS (
-    SELECT id, sender_id, sender_public_key, block_height, sequence, NULL AS name, 0::DECIMAL(5,2) AS percent
-    FROM v WHERE shape = 'OBJECT' AND json_array_length(json_keys(votes)) = 0
-),
-legacy AS (
-    SELECT v.id, v.sender_id, v.sender_public_key, v.block_height, v.sequence, u.s AS entry,
-           bool_or(starts_with(u.s, '+')) OVER (PARTITION BY v.id) AS has_plus
-    FROM v, unnest(json_transform(v.votes, '["VARCHAR"]')) AS u(s)
-    WHERE v.shape = 'ARRAY'
-),
-legacy_rows AS (
-    SELECT DISTINCT id, sender_id, sender_public_key, block_height, sequence,
-           CASE WHEN starts_with(entry, '+') THEN substr(entry, 2) END AS name,
-           CASE WHEN starts_with(entry, '+') THEN 100 ELSE 0 END::DECIMAL(5,2) AS percent
-    FROM legacy
-    WHERE starts_with(entry, '+') OR (starts_with(entry, '-') AND NOT has_plus)
-),
-casts AS (
-    SELECT c.id, c.sender_id, c.sender_public_key, c.block_height, c.sequence,
-           coalesce(k.producer, c.name) AS candidate, c.percent
-    FROM (SELECT * FROM weighted UNION ALL SELECT * FROM unvotes UNION ALL SELECT * FROM legacy_rows) c
-    LEFT JOIN keys k ON k.pk = c.name
-),
-vote_txs AS (SELECT DISTINCT id, sender_id, block_height, sequence FROM casts),
-tracked AS (SELECT height, producer FROM chain_blocks WHERE producer IN (SELECT producer FROM producers)),
-latest AS (
-    SELECT t.height, t.producer, x.sender_id,
-           arg_max(x.id, x.block_height * 1000000 + x.sequence) AS id
-    FROM tracked t JOIN vote_txs x ON x.block_height <= t.height
-    GROUP BY t.height, t.producer, x.sender_id
-),
-roll AS (
-SELECT l.height, l.producer, l.sender_id AS address, c.sender_public_key AS public_key, c.percent
-FROM latest l
-JOIN casts c ON c.id = l.id AND c.candidate = l.producer
-),
-legs AS (
-    SELECT t.id, t.block_height, t.sender_id,
-           json_extract_string(t.asset, '$.transfers[' || i || '].recipientId') AS recipient,
-           TRY_CAST(json_extract_string(t.asset, '$.transfers[' || i || '].amount') AS BIGINT) AS amount,
-           'transfer' AS kind
-    FROM chain_txs t,
-         range(coalesce(CASE WHEN json_type(t.asset, '$.transfers') = 'ARRAY'
-                             THEN json_array_length(t.asset, '$.transfers')::BIGINT END, 0)) AS r(i)
-    WHERE t.type_group = 1 AND t.type = 6
-    UNION ALL
-    SELECT id, block_height, sender_id, recipient_id, amount, CASE WHEN type = 0 THEN 'legacy' ELSE 'lock' END
-    FROM chain_txs WHERE type_group = 1 AND type IN (0, 8)
-),
-locks AS (SELECT id, block_height, sender_id, recipient_id, amount FROM chain_txs WHERE type_group = 1 AND type = 8),
-claims AS (
-    SELECT json_extract_string(asset, '$.claim.lockTransactionId') AS lock_id, block_height
-    FROM chain_txs WHERE type_group = 1 AND type = 9
-),
-claimed AS (
-    SELECT l.* FROM locks l
-    WHERE l.block_height > 0 AND EXISTS (SELECT 1 FROM claims c WHERE c.lock_id = l.id AND c.block_height > 0)
-),
-moves AS (
-    SELECT p.address, c.height,
-           c.reward - coalesce((SELECT sum(v) FROM unnest(map_values(c.donations)) AS u(v)), 0) + c.total_fee - coalesce(c.burned_fee, 0) AS delta
-    FROM chain_blocks c JOIN producers p ON p.public_key = c.generator_public_key
-    UNION ALL
-    SELECT e.key, c.height, e.value FROM chain_blocks c, unnest(map_entries(c.donations)) AS u(e) WHERE c.donations IS NOT NULL
-    UNION ALL
-    SELECT recipient, block_height, amount FROM legs WHERE kind IN ('transfer', 'legacy') AND amount IS NOT NULL
-    UNION ALL
-    SELECT sender_id, block_height, -amount FROM legs WHERE kind IN ('transfer', 'legacy') AND amount IS NOT NULL
-    UNION ALL
-    SELECT recipient_id, (SELECT min(c.block_height) FROM claims c WHERE c.lock_id = l.id AND c.block_height > 0), amount FROM claimed l
-    UNION ALL
-    SELECT sender_id, (SELECT min(c.block_height) FROM claims c WHERE c.lock_id = l.id AND c.block_height > 0), -amount FROM claimed l
-    UNION ALL
-    SELECT sender_id, block_height, -fee FROM chain_txs
-),
-bal AS (
-SELECT height, address, producer, balance, percent,
-       ((balance::HUGEINT * round(percent * 100)::HUGEINT) // 10000)::BIGINT AS vote
-FROM (
-SELECT r.height, r.address, r.producer,
-       coalesce((SELECT sum(m.delta) FROM moves m WHERE m.address = r.address AND m.height > 0 AND m.height <= r.height), 0)::BIGINT AS balance,
-       r.percent
-FROM roll r
-)
-),
-firsts AS (
-    SELECT producer, min(plan_idx) AS first_idx
-    FROM (SELECT DISTINCT * FROM plans) p
-    WHERE producer IN (SELECT producer FROM producers)
-    GROUP BY producer
-),
-parsed AS (
-    SELECT p.*, p.plan_idx = f.first_idx AS is_first,
-           CASE
-               WHEN regexp_full_match(trim(p.timestamp), '[0-9]+') THEN TRY_CAST(trim(p.timestamp) AS BIGINT)
-               WHEN regexp_full_match(trim(p.timestamp), '.*(Z|[+-][0-9]{2}:?[0-9]{2})')
-                   THEN epoch(TRY_CAST(trim(p.timestamp) AS TIMESTAMPTZ))::BIGINT
-           END AS t
-    FROM (SELECT DISTINCT * FROM plans) p JOIN firsts f USING (producer)
-),
-norm AS (
-    SELECT producer, plan_idx, is_first,
-           CASE WHEN is_first THEN coalesce(height, 0) ELSE height END AS height,
-           CASE WHEN is_first THEN coalesce(nullif(t, 0), 0) ELSE nullif(t, 0) END AS unix_time,
-           share, reserves, donations,
-           mincap * 100000000 AS mincap, maxcap * 100000000 AS maxcap, blacklist,
-           CASE WHEN payperiod IS NULL OR payperiod IN (0, 1, 2, 3, 4, 6, 8, 12, 24) THEN payperiod ELSE 24 END AS payperiod,
-           CASE WHEN payoffset IS NULL OR payoffset BETWEEN 0 AND 23 THEN payoffset ELSE 0 END AS payoffset,
-           CASE WHEN guardtime IS NULL OR guardtime BETWEEN 0 AND 59 THEN guardtime ELSE 10 END AS guardtime
-    FROM parsed
-),
-heads AS (
-    SELECT producer, share IS NOT NULL AND coalesce(len(reserves), 0) > 0 AS valid, height > 0 AS needs_placeholder
-    FROM norm WHERE is_first
-),
-normalized AS (
-    SELECT n.producer, n.plan_idx, n.height, n.unix_time, n.share, n.reserves, n.donations, n.mincap, n.maxcap,
-           n.blacklist, n.payperiod, n.payoffset, n.guardtime, h.valid
-    FROM norm n JOIN heads h USING (producer)
-    UNION ALL
-    SELECT producer, -1, 0, 0, 0.00::DECIMAL(5,2), [], NULL, NULL, NULL, NULL, NULL, NULL, NULL, valid
-    FROM heads WHERE needs_placeholder
-)
-,
-steps AS (
-    SELECT *,
-           last_value(height IGNORE NULLS) OVER w AS eff_height,
-           last_value(unix_time IGNORE NULLS) OVER w AS eff_time
-    FROM normalized
-    WHERE valid
-    WINDOW w AS (PARTITION BY producer ORDER BY plan_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-),
-eplan AS (
-SELECT b.height, b.producer,
-       arg_max(share, plan_idx) FILTER (WHERE share IS NOT NULL) AS share,
-           coalesce(arg_max(reserves, plan_idx) FILTER (WHERE reserves IS NOT NULL), []) AS reserves,
-           coalesce(arg_max(donations, plan_idx) FILTER (WHERE donations IS NOT NULL), []) AS donations,
-           coalesce(arg_max(mincap, plan_idx) FILTER (WHERE mincap IS NOT NULL), 0) AS mincap,
-           nullif(arg_max(maxcap, plan_idx) FILTER (WHERE maxcap IS NOT NULL), 0) AS maxcap,
-           coalesce(arg_max(blacklist, plan_idx) FILTER (WHERE blacklist IS NOT NULL), []) AS blacklist,
-           coalesce(arg_max(payperiod, plan_idx) FILTER (WHERE payperiod IS NOT NULL), 24) AS payperiod,
-           coalesce(arg_max(payoffset, plan_idx) FILTER (WHERE payoffset IS NOT NULL), 0) AS payoffset,
-           coalesce(arg_max(guardtime, plan_idx) FILTER (WHERE guardtime IS NOT NULL), 10) AS guardtime
-FROM (SELECT height, producer, timestamp FROM chain_blocks) b
-JOIN steps s ON s.producer = b.producer AND s.eff_height <= b.height AND s.eff_time <= 1650000000 + b.timestamp
-GROUP BY b.height, b.producer
-),
-starts AS (
-SELECT producer, arg_min(plan_idx, plan_idx)::INTEGER AS plan_idx, arg_min(eff_height, plan_idx) AS start_height
-FROM steps
-WHERE share > 0 OR reserves[1].share > 0
-GROUP BY producer
-),
-econ_src AS (
-    SELECT c.*,
-           coalesce((SELECT sum(v) FROM unnest(map_values(c.donations)) AS u(v)), 0) AS funds,
-           coalesce(c.burned_fee, 0) AS burned,
-           coalesce(p.share_earned_fees, false) AS share_fees
-    FROM chain_blocks c
-    LEFT JOIN producers p ON p.producer = c.producer
-),
-econ AS (
-SELECT height,
-       ((height - 1) // 53 + 1)::BIGINT AS round,
-       producer,
-       (1650000000 + timestamp)::BIGINT AS unix_time,
-       reward,
-       funds::BIGINT AS funds,
-       total_fee,
-       burned::BIGINT AS burned,
-       (total_fee - burned)::BIGINT AS earned_fees,
-       (reward - funds + CASE WHEN share_fees THEN total_fee - burned ELSE 0 END)::BIGINT AS net
-FROM econ_src
-),
-ledger_blocks AS (
-    SELECT e.*, p.share, p.reserves, p.donations, p.mincap, p.maxcap, p.blacklist,
-           coalesce((e.net::HUGEINT * round(p.share * 100)::HUGEINT) // 10000, 0)::BIGINT AS pool
-    FROM econ e
-    JOIN starts s ON s.producer = e.producer AND e.height >= s.start_height
-    JOIN eplan p ON p.height = e.height
-),
-weights AS (
-    SELECT b.height, b.address, b.producer, b.balance, b.percent, b.vote,
-           CASE WHEN b.vote < coalesce(p.mincap, 0) OR coalesce(list_contains(p.blacklist, b.address), false) THEN 0
-                WHEN p.maxcap IS NOT NULL AND p.maxcap <> 0 AND b.vote > p.maxcap THEN p.maxcap
-                ELSE b.vote END::BIGINT AS valid_vote
-    FROM bal b LEFT JOIN eplan p ON p.height = b.height
-),
-totals AS (
-    SELECT l.height, coalesce(sum(w.vote), 0)::BIGINT AS votes, coalesce(sum(w.valid_vote), 0)::BIGINT AS valid_votes,
-           count(w.address)::BIGINT AS voter_count
-    FROM ledger_blocks l LEFT JOIN weights w ON w.height = l.height
-    GROUP BY l.height
-),
-fee_takers AS (
-    SELECT producer FROM producers WHERE reserve_gets_fees AND NOT coalesce(share_earned_fees, false)
-),
-reserve_rows AS (
-    SELECT l.height, (u.i - 1)::INTEGER AS payee_ord, l.reserves[u.i].address AS address, l.reserves[u.i].share AS share_ratio,
-           (coalesce((l.net::HUGEINT * round(l.reserves[u.i].share * 100)::HUGEINT) // 10000, 0)
-            + CASE WHEN u.i = 1 AND l.producer IN (SELECT producer FROM fee_takers) THEN l.earned_fees ELSE 0 END)::BIGINT AS allotment,
-           l.producer
-    FROM ledger_blocks l, range(1, len(l.reserves) + 1) AS u(i)
-),
-donee_rows AS (
-    SELECT l.height, (u.i - 1)::INTEGER AS payee_ord, l.donations[u.i].address AS address, l.donations[u.i].share AS share_ratio,
-           coalesce((l.net::HUGEINT * round(l.donations[u.i].share * 100)::HUGEINT) // 10000, 0)::BIGINT AS allotment,
-           l.producer
-    FROM ledger_blocks l, range(1, len(l.donations) + 1) AS u(i)
-),
-voter_rows AS (
-    SELECT w.height, w.address, w.producer, w.balance, w.percent AS vote_percent, w.valid_vote, l.share AS share_ratio,
-           CASE WHEN t.valid_votes > 0 THEN (l.pool::HUGEINT * w.valid_vote::HUGEINT) // t.valid_votes ELSE 0 END::BIGINT AS allotment
-    FROM weights w JOIN ledger_blocks l ON l.height = w.height JOIN totals t ON t.height = w.height
-)
+-- Reads the tables of ledger_tables.sql.
 SELECT height, address, 0 AS payee_type, payee_ord, producer, 0::BIGINT AS balance, 0::BIGINT AS org_balance,
        0.00::DECIMAL(5,2) AS vote_percent, 0.00::DECIMAL(5,2) AS org_vote_percent, 0::BIGINT AS valid_vote, share_ratio, allotment,
        NULL::VARCHAR AS transaction_id, NULL::BIGINT AS settled

@@ -146,8 +146,13 @@ CHECK_SQL_FILES = {
 
 
 def check_sql() -> dict[str, str]:
-    """Query name to the text of its DuckDB check statement."""
-    return {name: (_PACKAGE / rel).read_text() for name, rel in CHECK_SQL_FILES.items()}
+    """Query name to the text of its DuckDB check statement.
+
+    Statements about the ledger share the tables that ``ledger_tables.sql`` defines.
+    """
+    tables = (_PACKAGE / "ledger_tables.sql").read_text()
+    texts = {name: (_PACKAGE / rel).read_text() for name, rel in CHECK_SQL_FILES.items()}
+    return {name: tables + text if "-- Reads the tables of ledger_tables.sql." in text else text for name, text in texts.items()}
 
 
 @dataclass(frozen=True)
