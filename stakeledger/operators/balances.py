@@ -160,7 +160,7 @@ def net_balance_change(
 
 
 def transfer_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
-    """Fees and transfer values as ``(address, height, delta)`` rows, from one pass over the transactions.
+    """Fees and transfer values as ``(address, height, sequence, id, delta)`` rows, from one pass over the transactions.
 
     Every transaction debits its fee from its sender; every readable leg of a
     transfer (or the top-level amount of a legacy transfer) credits its
@@ -183,11 +183,11 @@ def transfer_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) ->
         readable,
         F.transform(readable, lambda x: F.struct(F.col("sender_id").alias("address"), (-x.delta).alias("delta"))),
     )
-    return txs.select(F.col("block_height").alias("height"), F.inline(moves))
+    return txs.select(F.col("block_height").alias("height"), "sequence", "id", F.inline(moves))
 
 
 def claimed_lock_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS) -> DataFrame:
-    """Claimed locks as movements at the height of their first claim, from one pass over locks and claims.
+    """Claimed locks as movements of their first claim (with its height, sequence and id), from one pass over locks and claims.
 
     Locks and claims are keyed by the lock id (a claim names it) and grouped
     once; open and refunded locks move nothing.
@@ -196,15 +196,15 @@ def claimed_lock_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS)
     keyed = txs.filter(lock | claim).select(
         F.when(lock, F.col("id")).otherwise(F.get_json_object("asset", "$.claim.lockTransactionId")).alias("lock_id"),
         F.when(lock, F.struct("sender_id", "recipient_id", "amount")).alias("lock"),
-        F.when(claim, F.col("block_height")).alias("claim_height"),
+        F.when(claim, F.struct(F.col("block_height").alias("height"), "sequence", "id")).alias("claim"),
     )
     claimed = (
         keyed.groupBy("lock_id")
-        .agg(F.max("lock").alias("lock"), F.min("claim_height").alias("height"))
-        .filter(F.col("lock").isNotNull() & F.col("height").isNotNull())
+        .agg(F.max("lock").alias("lock"), F.min("claim").alias("claim"))
+        .filter(F.col("lock").isNotNull() & F.col("claim").isNotNull())
     )
     return claimed.select(
-        "height",
+        "claim.*",
         F.inline(
             F.array(
                 F.struct(F.col("lock.recipient_id").alias("address"), F.col("lock.amount").alias("delta")),
@@ -214,6 +214,17 @@ def claimed_lock_movements(txs: DataFrame, params: ChainParams = DEFAULT_PARAMS)
     )
 
 
+def block_movements(economics: DataFrame, blocks: DataFrame, producers: DataFrame) -> DataFrame:
+    """What blocks pay to their producers and as donations, as ``(address, height, delta)`` rows."""
+    keyed = producers.select("address", F.col("public_key").alias("generator_public_key"))
+    income = (
+        economics.join(blocks.select("height", "generator_public_key"), "height")
+        .join(keyed, "generator_public_key")
+        .select("address", "height", (F.col("reward") - F.col("funds") + F.col("total_fee") - F.col("burned")).alias("delta"))
+    )
+    return income.unionByName(blocks.select("height", F.explode("donations").alias("address", "delta")))
+
+
 def balance_deltas(
     economics: DataFrame,
     blocks: DataFrame,
@@ -230,16 +241,9 @@ def balance_deltas(
     open and refunded locks move nothing.  Summing per (address, height) first
     bounds the rows of even the busiest wallet by the number of blocks.
     """
-    keyed = producers.select("address", F.col("public_key").alias("generator_public_key"))
-    income = (
-        economics.join(blocks.select("height", "generator_public_key"), "height")
-        .join(keyed, "generator_public_key")
-        .select("address", "height", (F.col("reward") - F.col("funds") + F.col("total_fee") - F.col("burned")).alias("delta"))
-    )
-    donations = blocks.select("height", F.explode("donations").alias("address", "delta"))
-    union = income
-    for p in (donations, transfer_movements(txs, params), claimed_lock_movements(txs, params)):
-        union = union.unionByName(p)
+    union = block_movements(economics, blocks, producers)
+    for p in (transfer_movements(txs, params), claimed_lock_movements(txs, params)):
+        union = union.unionByName(p.select("address", "height", "delta"))
     return (
         union.filter(F.col("address").isNotNull())
         .groupBy("address", "height")
@@ -320,3 +324,33 @@ def seeded_deltas(deltas: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     start = s.select("address", F.col("seed_height").alias("height"), F.col("seed_balance").alias("delta"))
     return later.unionByName(start).groupBy("address", "height").agg(F.sum("delta").alias("delta"))
+
+
+def wallet_statements(
+    economics: DataFrame, blocks: DataFrame, producers: DataFrame, txs: DataFrame, params: ChainParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Each wallet's account statement: every transaction and block that touched it, with the balance after it.
+
+    Entries are in chain order, and what a block pays comes after its
+    transactions, with no ``sequence`` and ``transaction_id``.  An entry whose
+    movements cancel out stays.  As in ``balances_at``, the running balance is
+    taken inside height buckets on top of the totals of earlier ones, so that
+    no task holds the whole history of a busy wallet.
+    """
+    moves = transfer_movements(txs, params).unionByName(claimed_lock_movements(txs, params))
+    moves = moves.unionByName(block_movements(economics, blocks, producers), allowMissingColumns=True)
+    entries = (
+        moves.filter(F.col("address").isNotNull())
+        .groupBy("address", "height", "sequence", F.col("id").alias("transaction_id"))
+        .agg(F.sum(F.coalesce("delta", F.lit(0))).cast("bigint").alias("change"))
+        .withColumn("bucket", F.call_function("div", F.col("height"), F.lit(params.height_bucket)))
+    )
+    before = Window.partitionBy("address").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = entries.groupBy("address", "bucket").agg(F.sum("change").alias("total")).select("address", "bucket", F.sum("total").over(before).alias("carried"))
+    in_order = Window.partitionBy("address", "bucket").orderBy("height", F.asc_nulls_last("sequence"), F.asc_nulls_last("transaction_id"))
+    running = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        entries.withColumn("running", running)
+        .join(carried, ["address", "bucket"])
+        .select("address", "height", "sequence", "transaction_id", "change", (F.col("running") + F.coalesce("carried", F.lit(0))).cast("bigint").alias("balance"))
+    )

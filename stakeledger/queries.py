@@ -22,6 +22,7 @@ from stakeledger.operators import allocation as A
 from stakeledger.operators import balances as B
 from stakeledger.operators import antibot as AB
 from stakeledger.operators import economics as E
+from stakeledger.operators import extract_audit as EA
 from stakeledger.operators import insights as I
 from stakeledger.operators import payouts as PO
 from stakeledger.operators import reports as R
@@ -127,6 +128,10 @@ CHECK_SQL_FILES = {
     "export_reports": "sources/export_reports.sql",
     "payout_latency": "operators/payout_latency.sql",
     "double_payment_audit": "operators/double_payments.sql",
+    "wallet_statements": "operators/wallet_statements.sql",
+    "payout_arrears": "operators/payout_arrears.sql",
+    "plan_what_if": "operators/plan_what_if.sql",
+    "chain_extract_audit": "operators/chain_extract_audit.sql",
     "voter_churn_by_round": "operators/voter_churn_by_round.sql",
     "plan_changes": "plans/plan_changes.sql",
     "bot_scan": "operators/bot_scan.sql",
@@ -152,7 +157,7 @@ def check_sql() -> dict[str, str]:
     """
     tables = (_PACKAGE / "ledger_tables.sql").read_text()
     texts = {name: (_PACKAGE / rel).read_text() for name, rel in CHECK_SQL_FILES.items()}
-    return {name: tables + text if "-- Reads the tables of ledger_tables.sql." in text else text for name, text in texts.items()}
+    return {name: f"{tables}SELECT * FROM (\n{text})" if "-- Reads the tables of ledger_tables.sql." in text else text for name, text in texts.items()}
 
 
 @dataclass(frozen=True)
@@ -686,6 +691,29 @@ def double_payment_audit(spark: SparkSession, folder: str) -> DataFrame:
     return PO.double_payments(read_table(spark, folder, "payout_items"), read_table(spark, folder, "chain_txs"))
 
 
+def wallet_statements(spark: SparkSession, folder: str) -> DataFrame:
+    L = _ledger(spark, folder)
+    c = L.chain
+    return B.wallet_statements(L.economics, c.blocks, c.producers, c.txs, c.params)
+
+
+def payout_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    """Payees that the producers' wallets have not fully paid by the time of the last block."""
+    L = _ledger(spark, folder)
+    return PO.payout_arrears(L.adjusted, L.labels(chain_facts(L.chain).last_unix), L.legs, L.chain.producers)
+
+
+def plan_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """Every voter's allotment without any caps, beside the real one: what caps take from whom."""
+    L = _ledger(spark, folder)
+    return I.plan_what_if(L.ledger_blocks, L.voter_allocations)
+
+
+def chain_extract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    c = load_chain(spark, folder)
+    return EA.chain_extract_audit(c.blocks, c.txs, c.node_events)
+
+
 def ledger_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """The split of every ledger block, with rows frozen by the payouts as the payer booked them."""
     L = _ledger(spark, folder)

@@ -7,6 +7,9 @@ import os
 import pytest
 
 from stakeledger import queries as Q
+from stakeledger.ledger import Ledger
+from stakeledger.operators.insights import plan_what_if
+from stakeledger.sources.tables import load_chain
 
 
 def test_split_adds_up_unless_payments_froze_it(spark, sf001):
@@ -53,3 +56,24 @@ def test_recycled_stake_equals_a_loop_over_blocks(spark, data_root, folder):
                         want[producer, a, b] = (n + 1, at | {b1}, amount + leg.amount)
     got = {(r.producer, r.sender, r.recipient): (r.legs, r.blocks, r.amount, r.both_ways) for r in Q.recycled_stake(spark, folder).collect()}
     assert got == {(p, a, b): (n, len(at), amount, (p, b, a) in want) for (p, a, b), (n, at, amount) in want.items()}
+
+
+def test_the_own_plan_changes_no_allotment(spark, sf001):
+    ledger = Ledger(load_chain(spark, sf001))
+    same = plan_what_if(ledger.ledger_blocks, ledger.voter_allocations, None, None, None)
+    assert same.count() > 0 and same.where("change != 0").isEmpty()
+    nothing = plan_what_if(ledger.ledger_blocks, ledger.voter_allocations, None, None, 0)
+    assert nothing.where("what_if != 0").isEmpty()
+
+
+def test_statements_end_with_the_balance_on_the_roll(spark, sf001):
+    statements, last = {}, {}
+    for r in Q.wallet_statements(spark, sf001).collect():
+        statements.setdefault(r.address, []).append(((r.height, r.sequence is None, r.sequence or 0, r.transaction_id or ""), r.balance))
+    known = Q.balances_asof(spark, sf001).selectExpr("address", "height", "balance").collect()
+    for r in known:
+        if r.height > last.get(r.address, (0, 0))[0]:
+            last[r.address] = (r.height, r.balance)
+    assert last
+    for address, (height, balance) in last.items():
+        assert max((e for e in statements.get(address, []) if e[0][0] <= height), default=(None, 0))[1] == balance
