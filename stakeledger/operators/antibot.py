@@ -183,7 +183,7 @@ def apply_adjustments(allocations: DataFrame, revised: DataFrame, marks: DataFra
     Unpaid voter rows of revised blocks take the recomputed balance, percent,
     valid vote and allotment; rows already submitted for payment keep their
     booked values.  ``org_*`` columns always keep the booked values, and
-    ``booked_allotment`` the allotment from before any revision.
+    ``booked_valid_vote`` and ``booked_allotment`` those from before any revision.
     """
     key = ["height", "address", "payee_type", "payee_ord"]
     new = revised.select(
@@ -211,6 +211,7 @@ def apply_adjustments(allocations: DataFrame, revised: DataFrame, marks: DataFra
             F.when(take, F.col("new_valid")).otherwise(F.col("valid_vote")).alias("valid_vote"),
             "share_ratio",
             F.when(take, F.col("new_allotment")).otherwise(F.col("allotment")).alias("allotment"),
+            F.col("valid_vote").alias("booked_valid_vote"),
             F.col("allotment").alias("booked_allotment"),
             "round",
             "unix_time",
