@@ -18,6 +18,14 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, name):
         assert bad not in plan, f"{name} plan contains {bad}"
 
 
+def test_bill_is_summed_without_moving_its_rows(spark, sf001):
+    plan = _plan(Q.bill_items(spark, sf001)).splitlines()
+    sums = [i for i, line in enumerate(plan) if "sum(allotment" in line]
+    rows = next(i for i, line in enumerate(plan) if "- Union" in line)
+    assert len(sums) == 2 and max(sums) < rows
+    assert not any("Exchange" in line for line in plan[:rows]), "ledger rows are shuffled on their way into the bill"
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(Q.fees_paid(spark, sf001))
     assert "ReadSchema: struct<block_height:bigint,sender_id:string,fee:bigint>" in plan
