@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stakeledger import queries as Q
+from stakeledger.operators.reports import pending_summary
 
 
 def _plan(df) -> str:
@@ -39,3 +40,22 @@ def test_balance_plan_reads_the_transactions_table_few_times(spark, sf001):
     plan = _plan(Ledger(load_chain(spark, sf001), checkpoint=False).weights)
     # Fees and transfers share one pass and locks with claims another; the rest decode votes.
     assert plan.count("chain_txs.parquet") <= 6
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark takes no table for small, as with tables whose size it does not know before it runs."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pending_summary_does_not_move_ledger_rows(spark, no_small_tables):
+    money = ("reward", "funds", "fees", "burned_fees")
+    forged = spark.createDataFrame([("p", h, 1, *(h,) * 4) for h in (1, 2, 3)], "producer string, height bigint, round bigint, " + ", ".join(f"{m} bigint" for m in money))
+    rows = spark.createDataFrame([(h, t, 10 * h + t) for h in (1, 2, 3) for t in (0, 1, 1)], "height bigint, payee_type int, allotment bigint")
+    paid = spark.createDataFrame([("p", 1)], "producer string, height bigint")
+    starts = spark.createDataFrame([("p", 1)], "producer string, start_height bigint")
+    got = pending_summary(forged, rows, paid, starts)
+    assert "BroadcastHashJoin [height" in _plan(got)
+    assert [(r.blocks, r.reserve_total, r.voter_total, r.donee_total) for r in got.collect()] == [(2, 50, 104, 0)]
