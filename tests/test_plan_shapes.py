@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stakeledger import queries as Q
+from stakeledger.operators.billing import order_items
 from stakeledger.operators.reports import pending_summary
 
 
@@ -59,3 +60,13 @@ def test_pending_summary_does_not_move_ledger_rows(spark, no_small_tables):
     got = pending_summary(forged, rows, paid, starts)
     assert "BroadcastHashJoin [height" in _plan(got)
     assert [(r.blocks, r.reserve_total, r.voter_total, r.donee_total) for r in got.collect()] == [(2, 50, 104, 0)]
+
+
+def test_items_meet_their_orders_where_they_are(spark, no_small_tables):
+    period = "y string, m string, d string, q int"
+    items = spark.createDataFrame([("p", "22", "01", "02", 1, 1, "a", 5), ("p", "22", "01", "02", 2, 1, "a", 7)], f"producer string, {period}, payee_type int, address string, amount bigint")
+    orders = spark.createDataFrame([("p", "22", "01", "02", 1, 1), ("p", "22", "01", "02", 2, 2)], f"producer string, {period}, order_no int")
+    merged = spark.createDataFrame([("m", "a", 1, 9)], "producer string, address string, payee_type int, amount bigint")
+    got = order_items(items, orders, merged)
+    assert "SortMergeJoin" not in _plan(got)
+    assert sorted((r.producer, r.order_no, r.amount) for r in got.collect()) == [("m", 1, 9), ("p", 1, 5), ("p", 2, 7)]
